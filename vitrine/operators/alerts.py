@@ -54,15 +54,18 @@ def high_ticket_rule(threshold: float = HIGH_TICKET_THRESHOLD) -> AlertRule:
     return AlertRule("HIGH_TICKET", cond, message)
 
 
-DEFAULT_RULES = (low_stock_rule(), high_ticket_rule())
+def default_rules() -> list[AlertRule]:
+    """The two alert rules of the alerts table: low stock and high ticket."""
+    return [low_stock_rule(), high_ticket_rule()]
 
 
-def detect_alerts(events: DataFrame, rules: Sequence[AlertRule] = DEFAULT_RULES) -> DataFrame:
+def detect_alerts(events: DataFrame, rules: Sequence[AlertRule] | None = None) -> DataFrame:
     """Alerts of all ``rules`` in one pass: timestamp, platform, alert_type, message, event_id.
 
     When several rules could fire on the same row, each fires: the matches are
     collected into an array and exploded, still within the same scan.
     """
+    rules = default_rules() if rules is None else list(rules)
     if not rules:
         raise ValueError("at least one alert rule is needed")
     hits = [

@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import alerts as al
+from vitrine.operators import catalog as ca
+from vitrine.operators import customers as cu
+from vitrine.operators import graph as gr
+from vitrine.operators import history as hi
+from vitrine.operators import journeys as jo
+from vitrine.operators import quality as qu
 from vitrine.operators import sales as sa
 from vitrine.operators import stock as st
 from vitrine.operators.events import VALID_SALE_COLUMNS, parse_events, quarantine, valid_sales
 from vitrine.session import use_utc
-from vitrine.sources.topic import read_records
+from vitrine.sources.topic import read_records, read_table_file
 
 SALE_FIELDS = [c for c in VALID_SALE_COLUMNS if c not in ("record_id", "event_time")] + ["timestamp", "event_type"]
 
@@ -179,3 +185,201 @@ def revenue_anomaly_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend of each platform's daily revenue."""
     return sa.linear_trend(daily_sales(spark, data_dir))
+
+
+# Customers -------------------------------------------------------------------
+
+
+def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, first and last purchase and platforms used per customer."""
+    return cu.spend_summary(sales(spark, data_dir))
+
+
+def new_vs_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-time and returning buyers per UTC day."""
+    return cu.new_vs_returning(sales(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return cu.rfm_scores(sales(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of first-purchase cohorts."""
+    return cu.cohort_retention(sales(spark, data_dir))
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per platform per UTC day."""
+    return cu.approx_distinct_buyers(sales(spark, data_dir))
+
+
+def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 ticket per platform."""
+    return cu.approx_ticket_percentiles(sales(spark, data_dir))
+
+
+def sampled_sales(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Reproducible one-percent sample of valid sales per platform."""
+    return cu.stratified_sample(sales(spark, data_dir), fraction, seed)
+
+
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock cover per platform and product at last week's sales rate."""
+    return cu.days_of_cover(stock_levels(spark, data_dir), sales(spark, data_dir))
+
+
+# Browsing --------------------------------------------------------------------
+
+
+def views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-view events."""
+    return jo.product_views(events(spark, data_dir, jo.VIEW_FIELDS))
+
+
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, sales and conversion per platform and product name."""
+    fields = ["event_type", "platform", "product_name", "quantity", "total"]
+    return jo.conversion(events(spark, data_dir, fields, keep=()))
+
+
+def view_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, sessions and logged-in views per platform, device and referrer."""
+    return jo.channel_mix(views(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every browsing session with its span, views, products, customer and origin."""
+    return jo.sessions(views(spark, data_dir), with_origin=True)
+
+
+def closed_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions a 10-minute-watermark stream has closed once all views arrived."""
+    return jo.closed_sessions(views(spark, data_dir))
+
+
+def coviewed_product_pairs(spark: SparkSession, data_dir: str, min_sessions: int = 2) -> DataFrame:
+    """Product pairs viewed in the same session, with the session count."""
+    return jo.coviewed_pairs(views(spark, data_dir), min_sessions)
+
+
+def product_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of products in the co-view graph."""
+    return gr.coview_rank(coviewed_product_pairs(spark, data_dir, 1))
+
+
+def customer_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and customers linked into one person per connected component."""
+    return gr.identity_components(views(spark, data_dir))
+
+
+def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale credited to the channel of the buyer's latest view in the prior 24 hours."""
+    return jo.referrer_attribution(sales(spark, data_dir), views(spark, data_dir))
+
+
+def view_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from the first view of a product (within 7 days) to its purchase."""
+    return jo.view_to_purchase_latency(sales(spark, data_dir), views(spark, data_dir))
+
+
+# Catalog ---------------------------------------------------------------------
+
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog table."""
+    return read_table_file(spark, data_dir, "product_catalog")
+
+
+def current_catalog_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listing per product and platform."""
+    use_utc(spark)
+    return ca.current_listings(catalog(spark, data_dir))
+
+
+def inactive_listing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of products whose current listing is inactive."""
+    return ca.inactive_listing_sales(sales(spark, data_dir), current_catalog_listings(spark, data_dir))
+
+
+def catalog_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced more than 20% away from the current list price."""
+    return ca.price_deviation(sales(spark, data_dir), current_catalog_listings(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per catalog category."""
+    return ca.revenue_by_category(sales(spark, data_dir), catalog(spark, data_dir))
+
+
+def unknown_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids in events that the catalog lacks."""
+    fields = ["event_type", "product_id", "total", "timestamp"]
+    return ca.unknown_products(events(spark, data_dir, fields, keep=()), catalog(spark, data_dir))
+
+
+def sale_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose total differs from unit price times quantity."""
+    return ca.amount_mismatch(sales(spark, data_dir))
+
+
+def warehouse_stock_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand, out-of-stock and low-stock counts per region and platform."""
+    sites = read_table_file(spark, data_dir, "warehouse_sites")
+    return ca.warehouse_stock_by_region(stock_levels(spark, data_dir), sites)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of corrupt, unknown, untimed, late and repeated records."""
+    use_utc(spark)
+    records = read_records(spark, data_dir)
+    typed = parse_events(records, keep=("record_id", "broker_ts", "payload"))
+    return qu.quality_daily(typed, records)
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered more than once, and whether the copies are identical."""
+    return qu.duplicate_event_ids(events(spark, data_dir, ["event_id"], keep=("broker_ts", "payload")))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and largest lag per platform and delay band."""
+    return qu.late_arrival_profile(events(spark, data_dir, ["timestamp", "platform"], keep=("broker_ts",)))
+
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per platform, event type and broker minute, corrupt ones counted apart."""
+    return qu.event_type_counts(events(spark, data_dir, keep=("broker_ts",)))
+
+
+# Archive ---------------------------------------------------------------------
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed event archive of the previous month."""
+    use_utc(spark)
+    return read_table_file(spark, data_dir, "event_history")
+
+
+def history_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived sales keyed by event id, later corrections winning."""
+    return hi.merge_sales(history(spark, data_dir))
+
+
+def history_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per platform of the corrected archive."""
+    return hi.history_daily(history_sales_merge(spark, data_dir))
+
+
+def platform_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """June topic revenue against May archive revenue per platform."""
+    return hi.month_growth(history_sales_merge(spark, data_dir), sales(spark, data_dir))
+
+
+def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived events encoded as wire payloads."""
+    return hi.encode_events(history(spark, data_dir))

@@ -20,10 +20,11 @@ from vitrine.operators import customers as cu
 from vitrine.operators import graph as gr
 from vitrine.operators import history as hi
 from vitrine.operators import journeys as jo
+from vitrine.operators import lateness as la
 from vitrine.operators import quality as qu
 from vitrine.operators import sales as sa
 from vitrine.operators import stock as st
-from vitrine.operators.events import VALID_SALE_COLUMNS, parse_events, quarantine, valid_sales
+from vitrine.operators.events import VALID_SALE_COLUMNS, is_valid_sale, parse_events, quarantine, valid_sales
 from vitrine.session import use_utc
 from vitrine.sources.topic import read_records, read_table_file
 
@@ -383,3 +384,27 @@ def platform_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived events encoded as wire payloads."""
     return hi.encode_events(history(spark, data_dir))
+
+
+# Stream behaviour, computed in batch ------------------------------------------
+
+
+def _timed_sales_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = events(spark, data_dir, SALE_FIELDS, keep=("record_id", "broker_ts"))
+    return typed.where(is_valid_sale() & F.col("event_time").isNotNull())
+
+
+def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales the streaming revenue job drops as late, fed one broker hour per micro-batch."""
+    return la.late_sales(read_records(spark, data_dir), _timed_sales_with_arrival(spark, data_dir))
+
+
+def sales_realtime_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed windows whose streamed revenue differs from batch revenue, and by how much."""
+    return la.reconciliation(read_records(spark, data_dir), _timed_sales_with_arrival(spark, data_dir))
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with redelivered copies dropped, keeping each event id's first arrival."""
+    fields = ["event_id", "timestamp", "platform", "event_type", "total"]
+    return la.first_arrivals(events(spark, data_dir, fields, keep=("record_id", "broker_ts")))

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.money import plain_decimal_text
+
 ALERT_COLUMNS = ["timestamp", "platform", "alert_type", "message", "event_id"]
 
 LOW_STOCK_THRESHOLD = 10
@@ -49,7 +51,7 @@ def high_ticket_rule(threshold: float = HIGH_TICKET_THRESHOLD) -> AlertRule:
         F.lit("Venda Alta na "),
         F.col("platform"),
         F.lit(": R$ "),
-        F.col("total").cast("string"),
+        plain_decimal_text("total"),
     )
     return AlertRule("HIGH_TICKET", cond, message)
 

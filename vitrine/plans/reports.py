@@ -21,6 +21,7 @@ from vitrine.operators import graph as gr
 from vitrine.operators import history as hi
 from vitrine.operators import journeys as jo
 from vitrine.operators import lateness as la
+from vitrine.operators import models as mo
 from vitrine.operators import quality as qu
 from vitrine.operators import sales as sa
 from vitrine.operators import stock as st
@@ -408,3 +409,28 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with redelivered copies dropped, keeping each event id's first arrival."""
     fields = ["event_id", "timestamp", "platform", "event_type", "total"]
     return la.first_arrivals(events(spark, data_dir, fields, keep=("record_id", "broker_ts")))
+
+
+# Learned reports --------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Behaviour segments of customers (k-means over spend, frequency, recency, platforms)."""
+    return mo.customer_segments(sales(spark, data_dir), k)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Top products per customer by item-to-item collaborative filtering."""
+    fields = ["event_type", "customer_id", "product_name", "total"]
+    return mo.recommend_products(events(spark, data_dir, fields, keep=()), top)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged-in session, the modelled probability of a purchase within the next day."""
+    origin = ("platform", "device_type", "referrer")
+    return mo.purchase_propensity(jo.sessions(views(spark, data_dir), with_origin=True, origin_fields=origin), sales(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Daily revenue forecast per platform for the days after the data ends."""
+    return mo.revenue_forecast(daily_sales(spark, data_dir), horizon)

@@ -28,6 +28,18 @@ _PARSED = "_event"
 _DOUBLE_FIELDS = [n for n in FIELD_NAMES if isinstance(FIELD_TYPES[n], T.DoubleType)]
 
 
+def decoded_once(struct: Column) -> Column:
+    """The decoded payload as one column, evaluated once per row.
+
+    A plain projection would let the optimizer push later filters below it,
+    substituting the JSON decode into every predicate that reads a field, so
+    each payload would be parsed once per predicate. Producing the struct
+    from a one-element ``explode`` (a Generate node) keeps filters on its
+    fields above the decode: every payload is parsed exactly once.
+    """
+    return F.explode(F.array(struct)).alias(_PARSED)
+
+
 def parse_events(
     records: DataFrame,
     fields: Iterable[str] | None = None,
@@ -50,7 +62,7 @@ def parse_events(
     parse_names = FIELD_NAMES if (wanted is None or corrupt) else [n for n in FIELD_NAMES if n in wanted]
     keep = list(keep)
     payload = F.col("payload")
-    staged = records.select(*keep, payload, decode_payload(payload, parse_names).alias(_PARSED))
+    staged = records.select(*keep, payload, decoded_once(decode_payload(payload, parse_names)))
     e = F.col(_PARSED)
 
     out: list[Column] = [F.col(c) for c in keep]
@@ -144,12 +156,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     'unknown_type'. A null timestamp passes.
     """
     payload = F.col("payload")
-    staged = records.select(
-        "record_id",
-        "broker_ts",
-        payload,
-        decode_payload(payload).alias(_PARSED),
-    )
+    staged = records.select("record_id", "broker_ts", payload, decoded_once(decode_payload(payload)))
     e = F.col(_PARSED)
     bad_special = F.lit(False)
     for name in _DOUBLE_FIELDS:

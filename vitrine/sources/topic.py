@@ -38,9 +38,23 @@ def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    JSON decoding is the costly step and runs in the scan's tasks; a table
+    stored as one row group would decode in a single task. Such a table is
+    small by construction (one split), so a round-robin repartition of it is
+    cheap; a large table already has more splits than cores and is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str, name: str = "event_log") -> DataFrame:
     """Batch read of archived topic records."""
-    return read_table_file(spark, data_dir, name).select(*RECORD_COLUMNS)
+    return spread_small_scan(read_table_file(spark, data_dir, name).select(*RECORD_COLUMNS))
 
 
 def read_record_stream(

@@ -134,10 +134,30 @@ class TableStore:
         schema = TABLE_SCHEMAS[self._known(name)]
         return self.spark.readStream.format(self.fmt).schema(schema).load(self.path(name))
 
+    # job-owned tables ----------------------------------------------------------
+    def side_current(self, name: str) -> str | None:
+        """Current generation path of a job-owned table, or None when never written."""
+        base = self.side_path(name)
+        generation = self._latest_generation(base)
+        return f"{base}/{generation}" if generation else None
+
+    def read_side(self, name: str, schema) -> DataFrame:
+        """A job-owned table replaced as a whole; empty with ``schema`` when never written."""
+        current = self.side_current(name)
+        if current is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).schema(schema).load(current)
+
+    def replace_side(self, df: DataFrame, name: str) -> str:
+        """Write a new generation of a job-owned table and commit it."""
+        return self._replace_at(self.side_path(name), df)
+
     # writes ------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the table's new generation, then switch the pointer to it."""
-        base = self.base(name)
+        """Write ``df`` as the table's new generation, then commit it."""
+        return self._replace_at(self.base(name), df, partition_by)
+
+    def _replace_at(self, base: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         generation = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:

@@ -338,3 +338,23 @@ def test_history_merge(spark, small_dir):
 
 def test_every_record_parses_once(spark, small_dir):
     assert reports.parse_events_report(spark, small_dir).count() == read_records(spark, small_dir).count()
+
+
+def test_earliest_view_lookup_randomized(spark):
+    import random
+
+    from vitrine.operators.journeys import earliest_view_within
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2025, 6, 1)
+    sale_times = [t0 + dt.timedelta(hours=rng.randrange(0, 24 * 20), minutes=rng.choice([0, 30])) for _ in range(120)]
+    sales = [(i, rng.choice("ab"), rng.choice("xy"), t) for i, t in enumerate(sale_times)]
+    views = [(rng.choice("ab"), rng.choice("xy"), t0 + dt.timedelta(hours=rng.randrange(0, 24 * 20), minutes=rng.choice([0, 30]))) for _ in range(300)]
+    # Views exactly at a sale's instant and exactly 7 days before it.
+    views += [(c, p, t) for _, c, p, t in sales[:10]] + [(c, p, t - dt.timedelta(days=7)) for _, c, p, t in sales[10:20]]
+    s = spark.createDataFrame(sales, "record_id bigint, customer_id string, product_name string, event_time timestamp")
+    v = spark.createDataFrame(views, "customer_id string, product_name string, event_time timestamp")
+    got = {r["record_id"]: r["first_view"] for r in rows(earliest_view_within(s, v, ["customer_id", "product_name"]))}
+    for i, c, p, t in sales:
+        cand = [x for cc, pp, x in views if cc == c and pp == p and t - dt.timedelta(days=7) <= x <= t]
+        assert got[i] == (min(cand) if cand else None)

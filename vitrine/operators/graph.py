@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.session import shared_root
 
 CHECKPOINT_EVERY = 4
+BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def _cut(df: DataFrame, step: int) -> DataFrame:
@@ -78,7 +79,9 @@ def identity_components(views: DataFrame, max_steps: int = 200) -> DataFrame:
     return customers.unionByName(sessions)
 
 
-def coview_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_steps: int = 500) -> DataFrame:
+def coview_rank(
+    pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_steps: int = 500, check_every: int = 8
+) -> DataFrame:
     """Weighted PageRank over the undirected co-view graph.
 
     ``pairs`` has product_a, product_b and sessions (the edge weight). Ranks
@@ -100,23 +103,30 @@ def coview_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-13, max
     if n == 0:
         return nodes.select(F.col("node").alias("product_name"), F.lit(0.0).alias("rank"), "degree")
     rank = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    settled = rank
+    # The rank vector has one row per node; with the node count known, it is
+    # broadcast to the edge partitions only below a fixed size, else shuffled.
+    small = n <= BROADCAST_NODE_LIMIT
     for step in range(1, max_steps + 1):
+        vector = rank.withColumnRenamed("node", "src")
         contrib = (
-            links.join(rank.withColumnRenamed("node", "src"), "src")
+            links.join(F.broadcast(vector) if small else vector, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        new = _cut(new, step)
-        if step % CHECKPOINT_EVERY == 0:
-            moved = new.join(rank.withColumnRenamed("rank", "old"), "node").agg(
+        # Every node has an edge into it (the graph is undirected), so every
+        # node appears in ``contrib``.
+        new = contrib.select("node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("c")).alias("rank"))
+        rank = new
+        if step % check_every == 0:
+            # Compare with the previous checkpoint, not the previous step, so the
+            # check reads two stored vectors instead of recomputing steps.
+            shared_root(new.sparkSession)
+            rank = new.checkpoint(eager=True)
+            moved = rank.join(settled.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
-            rank = new
+            settled = rank
             if moved is not None and moved <= tol:
                 break
-        else:
-            rank = new
     return rank.join(nodes, "node").select(F.col("node").alias("product_name"), "rank", "degree")

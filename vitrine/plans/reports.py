@@ -278,7 +278,8 @@ def customer_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame
 
 def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale credited to the channel of the buyer's latest view in the prior 24 hours."""
-    return jo.referrer_attribution(sales(spark, data_dir), views(spark, data_dir))
+    fields = ["event_id", "timestamp", "platform", "event_type", "customer_id", "referrer", "total"]
+    return jo.referrer_attribution(events(spark, data_dir, fields))
 
 
 def view_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:

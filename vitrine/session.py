@@ -38,3 +38,14 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For small intermediates that a plan uses several times (per-customer rows,
+    the stock-update subset): later branches read the stored rows instead of
+    decoding the source again, and the lineage is cut for recovery.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

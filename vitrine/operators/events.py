@@ -125,16 +125,6 @@ def valid_sales(events: DataFrame) -> DataFrame:
     return events.where(is_valid_sale()).select(*cols)
 
 
-def sale_events(records: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
-    """Valid sales parsed straight from topic records, reading only the needed fields."""
-    names = set(VALID_SALE_COLUMNS) - {"record_id", "event_time"} | {"timestamp", "event_type"}
-    if fields is not None:
-        names = set(fields) | {"event_type", "total"}
-    keep = [c for c in ("record_id",) if c in records.columns]
-    events = parse_events(records, fields=names, keep=keep)
-    return events.where(is_valid_sale()).drop("event_type")
-
-
 def quarantine_reason(payload: Column, event_type: Column, checks: dict[str, Column]) -> Column:
     """First failed check of a record, or null when it can serve as an event."""
     return (

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import sales as sa
-from vitrine.operators.events import is_valid_sale
 from vitrine.operators.history import encode_payload
 from vitrine.plans.reports import history
 from vitrine.session import scratch_dir, use_utc
@@ -148,12 +147,3 @@ def read_events_as_of(spark: SparkSession, data_dir: str, version: int = 3) -> D
     return archive.read_as_of(spark, version).select(
         "record_id", "broker_ts", "payload", "event_id", "event_time", "event_type", "is_corrupt", "event_date"
     )
-
-
-def valid_sale_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales as a stream, for ad-hoc streaming queries."""
-    from vitrine.operators.events import parse_events
-
-    return parse_events(record_stream(spark, data_dir), fields=["timestamp", "platform", "event_type", "total"]).where(
-        is_valid_sale()
-    )

@@ -96,6 +96,8 @@ DIRTY = [
     '{"event_id":"n1","timestamp":"2024-01-01T10:00:08Z","event_type":"sale","total":NaN}',
     '{"event_id":"n2","timestamp":"2024-01-01 10:00:08-03:00","event_type":"sale","total":"NaN"}',
     '{"event_id":"q1","quantity":2.0,"stock_quantity":99999999999,"platform":7}',
+    '{"event_id":"q2","region":true,"referrer":{"x":[1]},"device_type":[1],"warehouse":"true","category":"[x"}',
+    '{"event_id":"q3","product_name":"say \\"region\\": true","total":12}',
     '{"event_id":"t1","timestamp":"31/06/2025 10:15","Total":5}',
     '{"event_id":"t2","timestamp":"2025-06-31T10:00:00"}',
     '[{"event_id":"arr"}]',

@@ -86,6 +86,18 @@ def special_double_was_quoted(payload: Column, value: Column, name: str) -> Colu
     )
 
 
+def non_text_in_string_field(payload: Column, value: Column, name: str) -> Column:
+    """True when a string field held a JSON boolean, object or array.
+
+    Spark renders such a value as its JSON text; on the wire a string field
+    takes only strings and numbers. The payload is searched only when the
+    rendered text looks like one of those values.
+    """
+    looks = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    found = payload.rlike(r'(^|[^\\])"' + name + r'"\s*:\s*(true|false|\{|\[)')
+    return F.when(looks, found).otherwise(F.lit(False))
+
+
 def event_time_from_text(text: Column) -> Column:
     """ISO-8601 text to a timestamp; no offset means UTC; anything else gives null."""
     normalized = F.regexp_replace(text, " ", "T")

@@ -21,11 +21,23 @@ from vitrine.functions.events import (
     TYPED_FIELDS,
     decode_payload,
     event_time_from_text,
+    non_text_in_string_field,
     special_double_was_quoted,
 )
 
 _PARSED = "_event"
 _DOUBLE_FIELDS = [n for n in FIELD_NAMES if isinstance(FIELD_TYPES[n], T.DoubleType)]
+_STRING_FIELDS = [n for n in FIELD_NAMES if isinstance(FIELD_TYPES[n], T.StringType)]
+
+
+def _type_errors_beyond_spark(payload: Column, e: Column) -> Column:
+    """Wrong JSON types that Spark's decoder accepts: quoted NaN/Infinity, non-text in string fields."""
+    bad = F.lit(False)
+    for name in _DOUBLE_FIELDS:
+        bad = bad | special_double_was_quoted(payload, e[name], name)
+    for name in _STRING_FIELDS:
+        bad = bad | non_text_in_string_field(payload, e[name], name)
+    return bad
 
 
 def decoded_once(struct: Column) -> Column:
@@ -75,12 +87,13 @@ def parse_events(
         elif name in _DOUBLE_FIELDS:
             value = e[name]
             out.append(F.when(special_double_was_quoted(payload, value, name), None).otherwise(value).alias(name))
+        elif name in _STRING_FIELDS:
+            value = e[name]
+            out.append(F.when(non_text_in_string_field(payload, value, name), None).otherwise(value).alias(name))
         else:
             out.append(e[name].alias(name))
     if corrupt:
-        bad_special = F.lit(False)
-        for name in _DOUBLE_FIELDS:
-            bad_special = bad_special | special_double_was_quoted(payload, e[name], name)
+        bad_special = _type_errors_beyond_spark(payload, e)
         out.append(
             (
                 payload.isNull()
@@ -148,9 +161,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     payload = F.col("payload")
     staged = records.select("record_id", "broker_ts", payload, decoded_once(decode_payload(payload)))
     e = F.col(_PARSED)
-    bad_special = F.lit(False)
-    for name in _DOUBLE_FIELDS:
-        bad_special = bad_special | special_double_was_quoted(payload, e[name], name)
+    bad_special = _type_errors_beyond_spark(payload, e)
     # A flagged payload is either malformed or mistyped; only the flagged rows are
     # read a second time, as a loose string map, to tell the two apart.
     loose = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))

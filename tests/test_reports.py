@@ -13,6 +13,13 @@ from vitrine.plans import reports
 from vitrine.sources.topic import read_records
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    if not (data_root / request.param).exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(data_root / request.param)
+
+
 @pytest.fixture(scope="module")
 def ev(spark, small_dir):
     return rows(reports.events(spark, small_dir, keep=("record_id", "broker_ts", "payload")))

@@ -13,6 +13,13 @@ from vitrine.operators.events import parse_events, valid_sales
 from vitrine.plans import reports
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    if not (data_root / request.param).exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(data_root / request.param)
+
+
 def cents(x):
     if x is None or math.isnan(x) or math.isinf(x):
         return None

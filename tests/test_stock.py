@@ -15,6 +15,13 @@ T0 = dt.datetime(2025, 6, 2, 10, 0)
 SCHEMA = "platform string, product_name string, warehouse string, event_id string, event_time timestamp, stock_quantity int"
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    if not (data_root / request.param).exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(data_root / request.param)
+
+
 def updates(spark, data):
     return spark.createDataFrame([("A", "p", w, e, T0 + dt.timedelta(minutes=m), q) for e, m, w, q in data], SCHEMA)
 

@@ -129,6 +129,18 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
 
+    def read_sales_realtime(self) -> DataFrame:
+        """Closed one-minute revenue windows per platform."""
+        return self.read("sales_realtime")
+
+    def read_alerts(self) -> DataFrame:
+        """Every alert, with no lifecycle filter."""
+        return self.read("alerts")
+
+    def read_stock_levels(self) -> DataFrame:
+        """Latest stock level per platform, product and warehouse."""
+        return self.read("stock_levels")
+
     def read_stream(self, name: str) -> DataFrame:
         """A table as a stream of its appended rows."""
         schema = TABLE_SCHEMAS[self._known(name)]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.connectors import kafka_options
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType(), True),
@@ -75,15 +77,7 @@ def read_record_stream(
     """
     if fmt == "kafka":
         servers, _, topic = location.partition("/")
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-        )
-        for key, value in options.items():
-            reader = reader.option(key, value)
-        raw = reader.load()
+        raw = spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **options)).load()
         return raw.select(
             F.lit(None).cast("bigint").alias("record_id"),
             F.col("topic"),

@@ -46,3 +46,12 @@ def test_named_reads(spark, scratch):
     assert store.read_alerts().count() == 0
     assert store.read_sales_realtime().columns == ["platform", "window_start", "window_end", "total_revenue"]
     assert store.read_stock_levels().columns == ["platform", "product_name", "warehouse", "stock_quantity", "updated_at"]
+
+
+def test_launcher_runs_a_job_to_the_end(spark, small_dir, scratch):
+    from vitrine.plans import reports
+    from vitrine.sources.tables import TableStore
+    from vitrine.streaming.__main__ import main
+
+    main(["alerts", "--source", small_dir, "--root", scratch, "--trigger", "availableNow"])
+    assert TableStore(spark, scratch).read_alerts().count() == reports.all_alerts(spark, small_dir).count()

@@ -71,7 +71,7 @@ def same(a, b):
     return a == b
 
 
-def check_against_reference(spark, recs):
+def check_against_brute_force(spark, recs):
     got = {r["record_id"]: r for r in rows(parse_events(recs))}
     mismatches = []
     for rec in recs.select("record_id", "payload").collect():
@@ -109,12 +109,12 @@ DIRTY = [
 ]
 
 
-def test_dirty_payloads_match_reference(spark):
-    check_against_reference(spark, records(spark, DIRTY))
+def test_dirty_payloads_match_brute_force(spark):
+    check_against_brute_force(spark, records(spark, DIRTY))
 
 
-def test_parse_small_table_matches_reference(spark, small_dir):
-    check_against_reference(spark, read_records(spark, small_dir))
+def test_parse_small_table_matches_brute_force(spark, small_dir):
+    check_against_brute_force(spark, read_records(spark, small_dir))
 
 
 def test_narrow_parse_keeps_field_values(spark, small_dir):

@@ -74,7 +74,8 @@ def parse_events(
     parse_names = FIELD_NAMES if (wanted is None or corrupt) else [n for n in FIELD_NAMES if n in wanted]
     keep = list(keep)
     payload = F.col("payload")
-    staged = records.select(*keep, payload, decoded_once(decode_payload(payload, parse_names)))
+    carried = keep if "payload" in keep else [*keep, "payload"]
+    staged = records.select(*carried, decoded_once(decode_payload(payload, parse_names)))
     e = F.col(_PARSED)
 
     out: list[Column] = [F.col(c) for c in keep]

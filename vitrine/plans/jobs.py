@@ -35,8 +35,16 @@ def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_record_stream(spark, data_dir, "parquet", table="event_log")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a run over one data folder: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def run_sales_stream(spark: SparkSession, data_dir: str, store: TableStore) -> TableStore:
-    jobs.run_to_end(jobs.start_sales_job(record_stream(spark, data_dir), store, trigger="availableNow"))
+    query = jobs.start_sales_job(
+        record_stream(spark, data_dir), store, trigger="availableNow", state_partitions=state_partitions(spark)
+    )
+    jobs.run_to_end(query)
     return store
 
 
@@ -59,7 +67,14 @@ def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sliding one-minute windows (30-second slide) after streaming every record."""
     store = new_store(spark, "sliding")
     path = store.side_path("sales_sliding")
-    query = jobs.start_sales_job(record_stream(spark, data_dir), store, trigger="availableNow", slide="30 seconds", path=path)
+    query = jobs.start_sales_job(
+        record_stream(spark, data_dir),
+        store,
+        trigger="availableNow",
+        slide="30 seconds",
+        path=path,
+        state_partitions=state_partitions(spark),
+    )
     jobs.run_to_end(query)
     return spark.read.schema(jobs.sales_windows(record_stream(spark, data_dir)).schema).parquet(path)
 

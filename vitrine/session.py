@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,24 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle partitions while a streaming query starts.
+
+    A stateful streaming query fixes its number of state partitions at its
+    first start and keeps it in the checkpoint; adaptive execution does not
+    coalesce them. The setting is taken when the query starts, so it is set
+    only around ``start()`` and the session's own value is restored after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -24,11 +24,11 @@ from vitrine.streaming import jobs
 from vitrine.streaming.maintenance import start_quarantine_job
 
 STARTERS = {
-    "sales": lambda records, store, trigger: jobs.start_sales_job(records, store, trigger=trigger),
-    "alerts": lambda records, store, trigger: jobs.start_alert_job(records, store, trigger=trigger),
-    "raw": lambda records, store, trigger: jobs.start_raw_archive_job(records, store, trigger=trigger),
-    "stock": lambda records, store, trigger: jobs.start_stock_levels_job(records, store, trigger=trigger),
-    "quarantine": lambda records, store, trigger: start_quarantine_job(records, store, trigger=trigger),
+    "sales": lambda records, store, trigger, parts: jobs.start_sales_job(records, store, trigger=trigger, state_partitions=parts),
+    "alerts": lambda records, store, trigger, parts: jobs.start_alert_job(records, store, trigger=trigger),
+    "raw": lambda records, store, trigger, parts: jobs.start_raw_archive_job(records, store, trigger=trigger),
+    "stock": lambda records, store, trigger, parts: jobs.start_stock_levels_job(records, store, trigger=trigger),
+    "quarantine": lambda records, store, trigger, parts: start_quarantine_job(records, store, trigger=trigger),
 }
 DEFAULT_TRIGGERS = {"sales": jobs.SALES_TRIGGER}
 
@@ -43,6 +43,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--trigger", default=None, help="'availableNow', 'once' or an interval such as '10 seconds'")
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--endpoint", default=None, help="S3-compatible endpoint for s3a:// roots")
+    parser.add_argument(
+        "--state-partitions", type=int, default=None, help="state partitions of a stateful job, fixed at its first start"
+    )
     return parser.parse_args(argv)
 
 
@@ -53,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     records = read_record_stream(spark, args.source, args.format, starting_offsets=args.starting_offsets)
     store = TableStore(spark, args.root, args.table_format)
     trigger = args.trigger if args.trigger is not None else DEFAULT_TRIGGERS.get(args.job)
-    STARTERS[args.job](records, store, trigger).awaitTermination()
+    STARTERS[args.job](records, store, trigger, args.state_partitions).awaitTermination()
 
 
 if __name__ == "__main__":

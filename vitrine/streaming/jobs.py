@@ -25,6 +25,7 @@ from vitrine.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, detect_alerts
 from vitrine.operators.events import is_valid_sale, parse_events
 from vitrine.operators.sales import WINDOW_COLUMNS, daily_sales, windowed_revenue
 from vitrine.operators.stock import STOCK_FIELDS, STOCK_KEY, STOCK_LEVEL_COLUMNS, latest_levels, stock_updates
+from vitrine.session import shuffle_partitions
 from vitrine.sources.tables import TableStore
 
 SALES_TRIGGER = "10 seconds"
@@ -32,15 +33,22 @@ SALES_WATERMARK = "2 minutes"
 SALE_STREAM_FIELDS = ["timestamp", "platform", "event_type", "total"]
 
 
-def _start(writer, trigger: str | None, path: str | None = None) -> StreamingQuery:
-    """Apply a trigger setting: 'availableNow' (backfill and stop), 'once', a processing interval, or None."""
+def _start(writer, trigger: str | None, path: str | None = None, state_partitions: int | None = None, spark=None) -> StreamingQuery:
+    """Apply a trigger setting ('availableNow' to backfill and stop, 'once', an interval, or None) and start.
+
+    ``state_partitions`` sets the number of state partitions of a stateful
+    query on its first start (later starts keep the checkpoint's number).
+    """
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     elif trigger == "once":
         writer = writer.trigger(once=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start(path) if path is not None else writer.start()
+    if state_partitions is None or spark is None:
+        return writer.start(path) if path is not None else writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start(path) if path is not None else writer.start()
 
 
 def sales_windows(records: DataFrame, slide: str | None = None, watermark: str = SALES_WATERMARK) -> DataFrame:
@@ -56,8 +64,13 @@ def start_sales_job(
     table: str = "sales_realtime",
     slide: str | None = None,
     path: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append closed one-minute revenue windows to ``sales_realtime``."""
+    """Append closed one-minute revenue windows to ``sales_realtime``.
+
+    The open windows are the job's state, kept in ``state_partitions``
+    partitions (fixed at the first start; the session default otherwise).
+    """
     job = table if path is None else path.rstrip("/").rsplit("/", 1)[-1]
     writer = (
         sales_windows(records, slide=slide)
@@ -66,7 +79,7 @@ def start_sales_job(
         .option("checkpointLocation", store.checkpoint(job))
         .queryName(job)
     )
-    return _start(writer, trigger, path or store.path(table))
+    return _start(writer, trigger, path or store.path(table), state_partitions, records.sparkSession)
 
 
 def start_alert_job(records: DataFrame, store: TableStore, trigger: str | None = None) -> StreamingQuery:

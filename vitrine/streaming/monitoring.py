@@ -51,10 +51,17 @@ def event_count_stream(records: DataFrame, delay: str = "5 minutes") -> DataFram
     ).select(F.col("w.start").alias("window_start"), "platform", "event_type", "events", "corrupt")
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Append a streaming frame to a folder with its own checkpoint."""
+def start_append(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    fmt: str = "parquet",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append a streaming frame to a folder with its own checkpoint (state partitions fixed at first start)."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, trigger, path)
+    return _start(writer, trigger, path, state_partitions, df.sparkSession)
 
 
 CROSSING_SCHEMA = T.StructType(

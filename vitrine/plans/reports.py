@@ -338,10 +338,7 @@ def warehouse_stock_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of corrupt, unknown, untimed, late and repeated records."""
-    use_utc(spark)
-    records = read_records(spark, data_dir)
-    typed = parse_events(records, keep=("record_id", "broker_ts", "payload"))
-    return qu.quality_daily(typed, records)
+    return qu.quality_daily(events(spark, data_dir, keep=("record_id", "broker_ts", "payload")))
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,13 +45,17 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     JSON decoding is the costly step and runs in the scan's tasks; a table
     stored as one row group would decode in a single task. Such a table is
-    small by construction (one split), so a round-robin repartition of it is
-    cheap; a large table already has more splits than cores and is left as is.
+    small by construction (one split), so spreading it is cheap; a large table
+    already has more splits than cores and is left as is. Records are spread
+    by a hash of their unique record_id, which is deterministic under retries
+    without the local sort a round-robin spread needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if "record_id" in df.columns:
+        return df.repartition(cores, "record_id")
+    return df.repartition(cores)
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str = "event_log") -> DataFrame:

@@ -17,10 +17,5 @@ def records(spark: SparkSession, payloads: list[str | None], start: dt.datetime
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-def write_records(spark: SparkSession, payloads: list[str | None], folder: str, name: str = "event_log") -> str:
-    records(spark, payloads).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
 def rows(df: DataFrame) -> list[dict]:
     return [r.asDict(recursive=True) for r in df.collect()]

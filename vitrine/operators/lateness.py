@@ -13,29 +13,37 @@ ordering step is the number of hours, not the number of records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import cents_sum
 
-def hourly_watermarks(records: DataFrame, sales: DataFrame, delay_minutes: int = 2) -> DataFrame:
-    """One row per non-empty broker hour: batch_hour and the watermark W in force for it."""
-    hours = records.select(F.date_trunc("hour", "broker_ts").alias("batch_hour")).distinct()
-    latest = sales.groupBy(F.date_trunc("hour", "broker_ts").alias("batch_hour")).agg(F.max("event_time").alias("m"))
-    order = Window.orderBy("batch_hour")
-    seen = hours.join(latest, "batch_hour", "left").withColumn(
-        "seen", F.max("m").over(order.rowsBetween(Window.unboundedPreceding, -2))
+def _is_timed_sale() -> Column:
+    return (F.col("event_type") == F.lit("sale")) & F.col("total").isNotNull() & F.col("event_time").isNotNull()
+
+
+def hourly_watermarks(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
+    """One row per non-empty broker hour: batch_hour and the watermark W in force for it.
+
+    ``events`` are all typed records with broker_ts; every record makes its
+    hour non-empty, and valid timed sales give the hour's latest sale time,
+    both from one aggregation.
+    """
+    hours = events.groupBy(F.date_trunc("hour", "broker_ts").alias("batch_hour")).agg(
+        F.max(F.when(_is_timed_sale(), F.col("event_time"))).alias("m")
     )
+    order = Window.orderBy("batch_hour")
+    seen = hours.withColumn("seen", F.max("m").over(order.rowsBetween(Window.unboundedPreceding, -2)))
     return seen.select("batch_hour", (F.col("seen") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
 
 
-def late_sales(records: DataFrame, sales: DataFrame, delay_minutes: int = 2) -> DataFrame:
+def late_sales(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
     """Sales a streaming job fed one broker hour per micro-batch drops as too late.
 
-    ``sales`` are valid timed sales with ``broker_ts``; ``records`` are all
-    topic records (every record counts for which hours are non-empty).
+    ``events`` are all typed records with record_id and broker_ts.
     """
-    marks = hourly_watermarks(records, sales, delay_minutes)
+    marks = hourly_watermarks(events, delay_minutes)
+    sales = events.where(_is_timed_sale())
     window_end = F.date_trunc("minute", "event_time") + F.expr("INTERVAL 1 MINUTE")
     return (
         sales.withColumn("batch_hour", F.date_trunc("hour", "broker_ts"))
@@ -45,9 +53,10 @@ def late_sales(records: DataFrame, sales: DataFrame, delay_minutes: int = 2) ->
     )
 
 
-def reconciliation(records: DataFrame, sales: DataFrame, delay_minutes: int = 2) -> DataFrame:
+def reconciliation(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
     """Closed windows whose streamed revenue lost late sales: batch vs streamed revenue."""
-    dropped = late_sales(records, sales, delay_minutes).select("record_id", F.lit(True).alias("dropped"))
+    sales = events.where(_is_timed_sale())
+    dropped = late_sales(events, delay_minutes).select("record_id", F.lit(True).alias("dropped"))
     final = sales.agg(F.max("event_time")).scalar() - F.expr(f"INTERVAL {delay_minutes} MINUTES")
     marked = sales.join(dropped, "record_id", "left").withColumn("dropped", F.coalesce("dropped", F.lit(False)))
     per_window = marked.groupBy("platform", F.date_trunc("minute", "event_time").alias("window_start")).agg(

@@ -25,7 +25,7 @@ from vitrine.operators import models as mo
 from vitrine.operators import quality as qu
 from vitrine.operators import sales as sa
 from vitrine.operators import stock as st
-from vitrine.operators.events import VALID_SALE_COLUMNS, is_valid_sale, parse_events, quarantine, valid_sales
+from vitrine.operators.events import VALID_SALE_COLUMNS, parse_events, quarantine, valid_sales
 from vitrine.session import use_utc
 from vitrine.sources.topic import read_records, read_table_file
 
@@ -388,19 +388,19 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stream behaviour, computed in batch ------------------------------------------
 
 
-def _timed_sales_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = events(spark, data_dir, SALE_FIELDS, keep=("record_id", "broker_ts"))
-    return typed.where(is_valid_sale() & F.col("event_time").isNotNull())
+def _events_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_id", "timestamp", "platform", "event_type", "total"]
+    return events(spark, data_dir, fields, keep=("record_id", "broker_ts"))
 
 
 def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales the streaming revenue job drops as late, fed one broker hour per micro-batch."""
-    return la.late_sales(read_records(spark, data_dir), _timed_sales_with_arrival(spark, data_dir))
+    return la.late_sales(_events_with_arrival(spark, data_dir))
 
 
 def sales_realtime_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed windows whose streamed revenue differs from batch revenue, and by how much."""
-    return la.reconciliation(read_records(spark, data_dir), _timed_sales_with_arrival(spark, data_dir))
+    return la.reconciliation(_events_with_arrival(spark, data_dir))
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,45 @@ def test_launcher_runs_a_job_to_the_end(spark, small_dir, scratch):
 
     main(["alerts", "--source", small_dir, "--root", scratch, "--trigger", "availableNow"])
     assert TableStore(spark, scratch).read_alerts().count() == reports.all_alerts(spark, small_dir).count()
+
+
+def test_state_store_settings():
+    from vitrine.sources.connectors import ROCKSDB_STATE_STORE, state_store_settings
+
+    assert state_store_settings() == {}
+    assert state_store_settings("rocksdb")["spark.sql.streaming.stateStore.providerClass"] == ROCKSDB_STATE_STORE
+    with pytest.raises(ValueError):
+        state_store_settings("memory")
+
+
+def test_crossings_on_rocksdb_state(small_dir, scratch):
+    """The RocksDB provider is a session setting; a fresh session runs the crossing stream on it."""
+    import subprocess
+    import sys
+    import textwrap
+
+    code = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {str(__import__("pathlib").Path(__file__).resolve().parents[1])!r})
+        from pyspark.sql import SparkSession
+        from vitrine.sources.connectors import state_store_settings
+        builder = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+        for k, v in state_store_settings("rocksdb").items():
+            builder = builder.config(k, v)
+        spark = builder.getOrCreate()
+        from vitrine.sources.topic import read_record_stream
+        from vitrine.streaming.jobs import run_to_end
+        from vitrine.streaming.monitoring import crossing_stream, start_append
+        from vitrine.plans import reports
+        q = start_append(crossing_stream(read_record_stream(spark, {small_dir!r}, "parquet")), {scratch!r} + "/out",
+                         {scratch!r} + "/cp", trigger="availableNow", state_partitions=2)
+        run_to_end(q)
+        got = spark.read.parquet({scratch!r} + "/out").count()
+        want = reports.low_stock_crossings(spark, {small_dir!r}).count()
+        print("COUNTS", got, want)
+        assert got == want
+        """
+    )
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]

@@ -55,6 +55,26 @@ def kafka_options(
     return options
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_store_settings(kind: str = "default") -> dict[str, str]:
+    """State-store settings: 'rocksdb' keeps streaming state off the JVM heap.
+
+    Worth it for jobs whose state grows with the number of keys (stock levels
+    per product and warehouse, crossing state, dedup ids) rather than with a
+    watermark-bounded window.
+    """
+    if kind == "default":
+        return {}
+    if kind == "rocksdb":
+        return {
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+    raise ValueError("state store is 'default' or 'rocksdb'")
+
+
 def session(app_name: str, settings: dict[str, str] | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with UTC time, AQE and the given connector settings."""
     builder = (

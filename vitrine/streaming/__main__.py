@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 
 from vitrine.session import use_utc
-from vitrine.sources.connectors import object_store_settings, session
+from vitrine.sources.connectors import object_store_settings, session, state_store_settings
 from vitrine.sources.tables import TableStore
 from vitrine.sources.topic import read_record_stream
 from vitrine.streaming import jobs
@@ -43,6 +43,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--trigger", default=None, help="'availableNow', 'once' or an interval such as '10 seconds'")
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--endpoint", default=None, help="S3-compatible endpoint for s3a:// roots")
+    parser.add_argument("--state-store", default="default", choices=["default", "rocksdb"])
     parser.add_argument(
         "--state-partitions", type=int, default=None, help="state partitions of a stateful job, fixed at its first start"
     )
@@ -51,7 +52,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
-    settings = object_store_settings(args.endpoint) if args.endpoint else None
+    settings = object_store_settings(args.endpoint) if args.endpoint else {}
+    settings.update(state_store_settings(args.state_store))
     spark = use_utc(session(f"vitrine-{args.job}", settings))
     records = read_record_stream(spark, args.source, args.format, starting_offsets=args.starting_offsets)
     store = TableStore(spark, args.root, args.table_format)

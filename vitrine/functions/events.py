@@ -73,36 +73,44 @@ def decode_payload(payload: Column, fields: list[str] | None = None) -> Column:
     )
 
 
-def quoted_field(payload: Column, name: str) -> Column:
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The expressions below are built as SQL text: one ``expr`` per output column
+# keeps the plan-building round trips few, whatever the number of fields.
+
+
+def quoted_field_sql(payload: str, name: str) -> str:
     """True when the payload holds ``name`` as a quoted string value (outside any string)."""
-    return payload.rlike(r'(^|[^\\])"' + name + r'"\s*:\s*"')
+    return f"{payload} RLIKE {sql_text(r'(^|[^\\])"' + name + r'"\s*:\s*"')}"
 
 
-def special_double_was_quoted(payload: Column, value: Column, name: str) -> Column:
+def special_double_was_quoted_sql(payload: str, value: str, name: str) -> str:
     """Spark reads the quoted text "NaN" or "Infinity" as a double; on the wire only
     a bare number is a number, so a quoted special value is a type error."""
-    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), quoted_field(payload, name)).otherwise(
-        F.lit(False)
-    )
+    special = f"(isnan({value}) OR abs({value}) = CAST('Infinity' AS DOUBLE))"
+    return f"(CASE WHEN {special} THEN {quoted_field_sql(payload, name)} ELSE false END)"
 
 
-def non_text_in_string_field(payload: Column, value: Column, name: str) -> Column:
+def non_text_in_string_field_sql(payload: str, value: str, name: str) -> str:
     """True when a string field held a JSON boolean, object or array.
 
     Spark renders such a value as its JSON text; on the wire a string field
     takes only strings and numbers. The payload is searched only when the
     rendered text looks like one of those values.
     """
-    looks = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    found = payload.rlike(r'(^|[^\\])"' + name + r'"\s*:\s*(true|false|\{|\[)')
-    return F.when(looks, found).otherwise(F.lit(False))
+    looks = f"({value} IN ('true', 'false') OR startswith({value}, '{{') OR startswith({value}, '['))"
+    pattern = sql_text(r'(^|[^\\])"' + name + r'"\s*:\s*(true|false|\{|\[)')
+    return f"(CASE WHEN {looks} THEN {payload} RLIKE {pattern} ELSE false END)"
 
 
-def event_time_from_text(text: Column) -> Column:
+def event_time_sql(text: str) -> str:
     """ISO-8601 text to a timestamp; no offset means UTC; anything else gives null."""
-    normalized = F.regexp_replace(text, " ", "T")
-    zoned = F.when(normalized.rlike(ZONE_SUFFIX), normalized).otherwise(F.concat(normalized, F.lit("Z")))
-    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast(T.TimestampType()))
+    normalized = f"replace({text}, ' ', 'T')"
+    zoned = f"CASE WHEN {normalized} RLIKE {sql_text(ZONE_SUFFIX)} THEN {normalized} ELSE concat({normalized}, 'Z') END"
+    return f"CASE WHEN {text} RLIKE {sql_text(ISO_DATETIME)} THEN try_cast({zoned} AS TIMESTAMP) END"
 
 
 def wire_time(ts: Column) -> Column:

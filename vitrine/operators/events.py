@@ -20,9 +20,9 @@ from vitrine.functions.events import (
     KNOWN_EVENT_TYPES,
     TYPED_FIELDS,
     decode_payload,
-    event_time_from_text,
-    non_text_in_string_field,
-    special_double_was_quoted,
+    event_time_sql,
+    non_text_in_string_field_sql,
+    special_double_was_quoted_sql,
 )
 
 _PARSED = "_event"
@@ -30,14 +30,27 @@ _DOUBLE_FIELDS = [n for n in FIELD_NAMES if isinstance(FIELD_TYPES[n], T.DoubleT
 _STRING_FIELDS = [n for n in FIELD_NAMES if isinstance(FIELD_TYPES[n], T.StringType)]
 
 
-def _type_errors_beyond_spark(payload: Column, e: Column) -> Column:
+def _field_error_sql(name: str) -> str | None:
+    """SQL for a wrong JSON type in field ``name`` that Spark's decoder accepts, if any can occur."""
+    value = f"{_PARSED}.{name}"
+    if name in _DOUBLE_FIELDS:
+        return special_double_was_quoted_sql("payload", value, name)
+    if name in _STRING_FIELDS:
+        return non_text_in_string_field_sql("payload", value, name)
+    return None
+
+
+def _type_errors_beyond_spark_sql() -> str:
     """Wrong JSON types that Spark's decoder accepts: quoted NaN/Infinity, non-text in string fields."""
-    bad = F.lit(False)
-    for name in _DOUBLE_FIELDS:
-        bad = bad | special_double_was_quoted(payload, e[name], name)
-    for name in _STRING_FIELDS:
-        bad = bad | non_text_in_string_field(payload, e[name], name)
-    return bad
+    checks = [c for c in (_field_error_sql(n) for n in FIELD_NAMES) if c is not None]
+    return "(" + " OR ".join(checks) + ")"
+
+
+def _corrupt_sql() -> str:
+    return (
+        f"(payload IS NULL OR payload = '' OR {_PARSED} IS NULL OR {_PARSED}.{CORRUPT_COLUMN} IS NOT NULL "
+        f"OR {_type_errors_beyond_spark_sql()})"
+    )
 
 
 def decoded_once(struct: Column) -> Column:
@@ -76,7 +89,6 @@ def parse_events(
     payload = F.col("payload")
     carried = keep if "payload" in keep else [*keep, "payload"]
     staged = records.select(*carried, decoded_once(decode_payload(payload, parse_names)))
-    e = F.col(_PARSED)
 
     out: list[Column] = [F.col(c) for c in keep]
     for name in TYPED_FIELDS:
@@ -84,26 +96,14 @@ def parse_events(
         if wanted is not None and wire not in wanted:
             continue
         if name == "event_time":
-            out.append(event_time_from_text(e["timestamp"]).alias("event_time"))
-        elif name in _DOUBLE_FIELDS:
-            value = e[name]
-            out.append(F.when(special_double_was_quoted(payload, value, name), None).otherwise(value).alias(name))
-        elif name in _STRING_FIELDS:
-            value = e[name]
-            out.append(F.when(non_text_in_string_field(payload, value, name), None).otherwise(value).alias(name))
-        else:
-            out.append(e[name].alias(name))
+            out.append(F.expr(event_time_sql(f"{_PARSED}.timestamp")).alias("event_time"))
+            continue
+        error = _field_error_sql(name)
+        value = f"{_PARSED}.{name}"
+        sql = value if error is None else f"CASE WHEN {error} THEN NULL ELSE {value} END"
+        out.append(F.expr(sql).alias(name))
     if corrupt:
-        bad_special = _type_errors_beyond_spark(payload, e)
-        out.append(
-            (
-                payload.isNull()
-                | (payload == "")
-                | e.isNull()
-                | e[CORRUPT_COLUMN].isNotNull()
-                | bad_special
-            ).alias("is_corrupt")
-        )
+        out.append(F.expr(_corrupt_sql()).alias("is_corrupt"))
     return staged.select(*out)
 
 
@@ -162,14 +162,14 @@ def quarantine(records: DataFrame) -> DataFrame:
     payload = F.col("payload")
     staged = records.select("record_id", "broker_ts", payload, decoded_once(decode_payload(payload)))
     e = F.col(_PARSED)
-    bad_special = _type_errors_beyond_spark(payload, e)
+    bad_special = F.expr(_type_errors_beyond_spark_sql())
     # A flagged payload is either malformed or mistyped; only the flagged rows are
     # read a second time, as a loose string map, to tell the two apart.
     loose = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
     not_object = e.isNull() | F.when(e[CORRUPT_COLUMN].isNotNull(), loose.isNull()).otherwise(F.lit(False))
     bad_type = e[CORRUPT_COLUMN].isNotNull() | bad_special
     ts_text = e["timestamp"]
-    bad_time = ts_text.isNotNull() & event_time_from_text(ts_text).isNull()
+    bad_time = ts_text.isNotNull() & F.expr(event_time_sql(f"{_PARSED}.timestamp")).isNull()
     checks = {"not_object": not_object, "bad_type": bad_type, "bad_time": bad_time}
     return staged.select(
         "record_id",

@@ -41,17 +41,18 @@ def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores over all cores.
-
-    JSON decoding is the costly step and runs in the scan's tasks; a table
-    stored as one row group would decode in a single task. Such a table is
-    small by construction (one split), so spreading it is cheap; a large table
-    already has more splits than cores and is left as is. Records are spread
-    by a hash of their unique record_id, which is deterministic under retries
-    without the local sort a round-robin spread needs.
+    """Spread a scan of fewer files than the session has cores over all cores.
+
+    JSON decoding is the costly step and runs in the scan's tasks; a table of
+    one file with one row group would decode in a single task. A table of
+    fewer files than cores is a small one (an archive written by a stream has
+    many files), so spreading it is cheap; a large table is left as it is
+    split. Records are spread by a hash of their unique record_id, which is
+    deterministic under retries without the local sort a round-robin spread
+    needs. Counting the files lists them on the driver and runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     if "record_id" in df.columns:
         return df.repartition(cores, "record_id")

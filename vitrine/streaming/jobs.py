@@ -231,10 +231,11 @@ def publish_events(messages: DataFrame, fmt: str, location: str, **options: str)
 class VersionedArchive:
     """An append-only archive whose every append is a readable version.
 
-    Each append writes its rows with an ``archive_version`` column into a
-    partition of its own (partitioned by version), so the
-    archive as of version ``n`` is the rows of versions ``0..n``: a partition
-    filter, with no file of a later append read.
+    Each append writes its rows with an ``archive_version`` column, into the
+    archive's event-date partitions, with rows sorted by version inside each
+    file. The archive as of version ``n`` is the rows of versions ``0..n``: a
+    filter Parquet pushes down, whose row-group statistics skip the data of
+    later appends. Later appends add rows and never touch older ones.
     """
 
     def __init__(self, path: str):
@@ -244,20 +245,27 @@ class VersionedArchive:
         """Archive records as one append per non-empty UTC hour of broker time, in hour order.
 
         The hour index is computed from the distinct hours (one row per hour,
-        however many records), and all appends are written in one job.
+        however many records), and all appends are written in one job. Rows
+        are range-partitioned by (version, record_id), so each task holds a
+        contiguous block of versions and a very busy hour is still split over
+        several tasks.
         """
         hour = F.date_trunc("hour", "broker_ts")
         hours = records.select(hour.alias("hour")).distinct()
         order = Window.orderBy("hour")
         versions = hours.select("hour", (F.row_number().over(order) - 1).alias("archive_version"))
         rows = archive_rows(records.withColumn("hour", hour).join(versions, "hour").drop("hour"))
+        parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.write.mode("append")
-            .partitionBy("archive_version")
+            rows.repartitionByRange(parts, "archive_version", "record_id")
+            .sortWithinPartitions("event_date", "archive_version", "record_id")
+            .write.mode("append")
+            .partitionBy("event_date")
             .parquet(self.path)
         )
 
     def read_as_of(self, spark, version: int) -> DataFrame:
+        """Rows of versions 0..``version``."""
         if version < 0:
             raise ValueError("version must be >= 0")
         return spark.read.parquet(self.path).where(F.col("archive_version") <= version)

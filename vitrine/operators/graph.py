@@ -98,11 +98,15 @@ def coview_rank(
     out = edges.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
     links = edges.join(out.select("src", "w_total"), "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
     links = _cut(links, 0)
-    nodes = _cut(out.select(F.col("src").alias("node"), "degree"), 0)
+    nodes = _cut(out.select(F.col("src").alias("node"), "degree", "w_total"), 0)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("product_name"), F.lit(0.0).alias("rank"), "degree")
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    # Start from the walk's stationary distribution without teleports, which on an
+    # undirected graph is proportional to weighted degree: much closer to the
+    # answer than a uniform start, so fewer steps reach the tolerance.
+    weight = nodes.agg(F.sum("w_total")).first()[0]
+    rank = nodes.select("node", (F.col("w_total") / F.lit(weight)).alias("rank"))
     settled = rank
     # The rank vector has one row per node; with the node count known, it is
     # broadcast to the edge partitions only below a fixed size, else shuffled.
@@ -129,4 +133,4 @@ def coview_rank(
             settled = rank
             if moved is not None and moved <= tol:
                 break
-    return rank.join(nodes, "node").select(F.col("node").alias("product_name"), "rank", "degree")
+    return rank.join(nodes.select("node", "degree"), "node").select(F.col("node").alias("product_name"), "rank", "degree")

@@ -97,3 +97,12 @@ def test_crossings_on_rocksdb_state(small_dir, scratch):
     )
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
+
+
+def test_versioned_reads_need_delta(spark, scratch):
+    from vitrine.sources.tables import TableStore
+
+    with pytest.raises(ValueError):
+        TableStore(spark, scratch).read_version("raw_events", 0)
+    with pytest.raises(ValueError):
+        TableStore(spark, scratch, "delta").read_version("raw_events", -1)

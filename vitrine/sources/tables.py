@@ -129,6 +129,21 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """A table as it stood after commit ``version`` (Delta time travel).
+
+        Parquet tables keep no versions; the raw archive's appends are kept
+        readable by ``vitrine.streaming.jobs.VersionedArchive`` instead.
+        """
+        if version < 0:
+            raise ValueError("version must be >= 0")
+        if self.fmt != "delta":
+            raise ValueError("versioned reads need the delta format; use VersionedArchive for Parquet archives")
+        schema = TABLE_SCHEMAS[self._known(name)]
+        return (
+            self.spark.read.format("delta").option("versionAsOf", str(version)).load(self.path(name)).select(*schema.fieldNames())
+        )
+
     def read_sales_realtime(self) -> DataFrame:
         """Closed one-minute revenue windows per platform."""
         return self.read("sales_realtime")

@@ -76,8 +76,9 @@ def read_record_stream(
 ) -> DataFrame:
     """Streaming read of topic records with the record columns.
 
-    ``location`` is a folder for ``parquet`` and ``json``, and
-    ``bootstrap.servers/topic`` for ``kafka``. Extra ``options`` pass through
+    ``location`` is the data folder holding ``<table>.parquet`` (a folder of
+    part files or a single file) for ``parquet``, a folder of JSON-line files
+    for ``json``, and ``bootstrap.servers/topic`` for ``kafka``. Extra ``options`` pass through
     to the reader (for example ``kafka.security.protocol``).
     """
     if fmt == "kafka":
@@ -107,6 +108,14 @@ def read_record_stream(
             F.col("value").alias("payload"),
         )
     if fmt == "parquet":
+        # A table written by Spark is a folder of part files: stream that folder.
+        # A table stored as one file is picked out of its folder by name.
+        table_dir = table_path(location, table)
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+            return reader.schema(RECORD_SCHEMA).parquet(table_dir).select(*RECORD_COLUMNS)
         return (
             reader.schema(RECORD_SCHEMA)
             .option("pathGlobFilter", f"{table}.parquet")

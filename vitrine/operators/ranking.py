@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_index", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the row's 1-based position in ``order`` (which must be a total order)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    """Add ``name``: the row's 1-based position in ``order`` (which must be a total order).
+
+    Without ``partitions`` the range count is left to adaptive execution,
+    which may merge adjacent ranges of a small input; merged ranges stay in
+    order, so the numbering is unchanged.
+    """
+    ranged = (
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.max("_local").alias("_rows"))
     offsets = counts.select(

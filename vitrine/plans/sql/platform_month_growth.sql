@@ -1,7 +1,9 @@
 -- June topic revenue against May archive revenue (after corrections) per platform.
 WITH merged AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_date DESC, total DESC, event_ts DESC NULLS LAST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_date DESC, total DESC, event_ts DESC NULLS LAST,
+                                    platform DESC NULLS LAST, product_name DESC NULLS LAST,
+                                    quantity DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
         FROM event_history WHERE event_type = 'sale' AND total IS NOT NULL
     ) WHERE rn = 1
 ),

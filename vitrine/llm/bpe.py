@@ -27,10 +27,9 @@ PIECE = 1 << 20  # characters handled at a time, whatever the length of a text
 CACHED = 400_000  # encoded words that a task remembers
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token ranks of a .tiktoken file: base64 token and rank on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Token ranks from the content of a .tiktoken file: base64 token and rank on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -126,7 +125,7 @@ def encode_udf(rank_file: bytes, with_ids: bool = False, pattern: str = PATTERN)
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids)
     def encode(texts: pd.Series) -> pd.DataFrame:
         if not held:
-            held.append(Encoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}, pattern))
+            held.append(Encoder(read_ranks(rank_file), pattern))
         encoder = held[0]
         counts, hashes = [0] * len(texts), [(hashlib.sha256(), hashlib.sha256()) for _ in texts]
         ids: list[list[bytes]] = [[] for _ in texts]

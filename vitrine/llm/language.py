@@ -105,7 +105,8 @@ def fit_prototypes(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[
             vectors = profiles(batch["text"].tolist())
             for lang, rows in batch.groupby("lang").indices.items():
                 total[lang] = total.get(lang, 0) + vectors[rows].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(total), "bundle": [v.tolist() for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "bundle": [v.tolist() for v in total.values()]})
 
     prototypes: dict[str, np.ndarray] = {}
     for row in sample.repartition(16).mapInPandas(bundle, "lang string, bundle array<double>").collect():

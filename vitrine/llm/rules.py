@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 10_000
 TARGET_ROWS = 5000  # trusted documents that the target frequencies are taken from, at most
+TRUST = 0.1  # share of corpus frequencies mixed into the target's, so that an unseen n-gram has a finite ratio
 THRESHOLD = -0.25
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -65,8 +66,8 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, t
 
     Corpus frequencies count every document in ``docs`` (doc_id, text). The
     target counts those whose doc_id is in ``trusted``, at most
-    ``target_rows`` ids chosen by hash, so that they can be broadcast. Both get
-    one more count in every bucket; with no trusted document all ratios are 0.
+    ``target_rows`` ids chosen by hash, so that they can be broadcast. With no
+    trusted document all ratios are 0.
     """
     ids = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows)
     marked = docs.join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
@@ -78,7 +79,8 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, t
     seen = everywhere.select("bucket", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("raw", "target"))).withColumns(
         {"all_raw": F.sum("raw").over(every), "all_target": F.sum("target").over(every)}
     )
-    ratio = F.log((F.col("target") + 1) / (F.col("all_target") + buckets)) - F.log((F.col("raw") + 1) / (F.col("all_raw") + buckets))
+    corpus_share = (F.col("raw") + 1) / (F.col("all_raw") + buckets)
+    ratio = F.log((F.col("target") / F.col("all_target") / corpus_share + TRUST) / (1 + TRUST))
     rows = seen.select("bucket", F.when(F.col("all_target") > 0, F.round(ratio, 4)).otherwise(0.0).alias("ratio"))
     return [row.ratio for row in rows.orderBy("bucket").collect()]
 

@@ -115,7 +115,9 @@ def ball_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     spanning forest, so a group of k gives about k links for each bucket it
     reaches, not k squared. Both leave the components as they are.
     """
-    radius = (max_bits + 1) // 2
+    if max_bits % 2:
+        raise ValueError("max_bits must be even: two balls of one radius cover an even distance")
+    radius = max_bits // 2
     variants = len(flips(64, radius))
     # So many leading bits that a bucket holds BUCKET_VARIANTS variants on average; each more bit halves it.
     lead = min(48, max(9, (fingerprints.count() * variants // BUCKET_VARIANTS).bit_length()))

@@ -42,9 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def order_by_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in the order of the mix, so that reading on meets the sources by their weights."""
-    rows = with_row(docs)
-    places = stored(mixing.interleave(rows.select("source", ROW)).select(ROW, "slot"), "mix-places")
-    return rows.join(places, ROW).repartitionByRange("slot", ROW).sortWithinPartitions("slot", ROW).drop("slot", ROW)
+    placed = mixing.interleave(with_row(docs))
+    return placed.repartitionByRange("_place.slot", ROW).sortWithinPartitions("_place.slot", ROW).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -72,40 +72,37 @@ def period_schedule(parts: DataFrame) -> DataFrame:
 
 
 def interleave(rows: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Give every row of ``rows`` (source, a ``_row`` number and more) its place in the mix.
+    """Add ``_place`` to every row of ``rows`` (source, a ``_row`` number and more).
 
-    Returns all rows with block (number within the source), slot (place of the
-    block in the mix; unique per block), parts and period (target weight =
+    _place has source, block (number within the source), slot (place of the
+    block in the mix, unique per block), parts and period (target weight =
     parts / period). ``weights`` has source and parts (whole, at least 1) for
     every source; without it, ``smoothed_parts`` sets them. A null source is a
-    source of its own, named ``(none)``. Within a source, blocks are filled in
-    the order of a hash of the row number, so each is a random sample of it.
-    Nothing is dropped or repeated: when a source ends, its later slots stay
-    empty and the others go on.
+    source of its own, named ``(none)``. Nothing is dropped or repeated: when a
+    source ends, its later slots stay empty and the others go on.
 
-    Rows are numbered over ranges of (source, hash), never in one task per
-    source; the offsets have one row per range and source.
+    A source's n rows are dealt to n / ``block_rows`` blocks by a hash of the
+    row number, so a block holds ``block_rows`` rows on average. Placing a row
+    needs the source sizes only: rows are neither ranked nor shuffled. There
+    are at most as many sources as parts in a period, which bounds what is broadcast.
     """
-    keyed = rows.withColumn("source", F.coalesce("source", F.lit(NO_SOURCE))).withColumn("_draw", F.xxhash64(ROW))
-    ranged = stored(keyed.repartitionByRange("source", "_draw", ROW).withColumn("_range", F.spark_partition_id()), "mix-ranges")
-    counts = stored(ranged.groupBy("source", "_range").agg(F.count(F.lit(1)).alias("_rows")), "mix-counts")
-    before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source", "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    sizes = counts.groupBy("source").agg(F.sum("_rows").alias("rows"))
+    source = F.coalesce("source", F.lit(NO_SOURCE))
+    sizes = rows.groupBy(source.alias("source")).agg(F.count(F.lit(1)).alias("rows"))
     parts = stored(smoothed_parts(sizes) if weights is None else sizes.join(weights, "source", "left"), "mix-parts")
     if not parts.where("parts is null or parts < 1").isEmpty():
-        raise ValueError("every source needs a whole target weight of at least one part")
+        raise ValueError("every source needs a whole target weight of at least one part of the period")
     schedule = stored(period_schedule(parts), "mix-schedule")
     period = parts.agg(F.sum("parts")).first()[0] or 1
 
-    within = F.row_number().over(Window.partitionBy("source", "_range").orderBy("_draw", ROW)) - 1
-    blocks = (
-        ranged.withColumn("_within", within)
-        .join(offsets, ["source", "_range"])
-        .withColumn("block", F.floor((F.col("_before") + F.col("_within")) / block_rows))
-        .join(parts.select("source", "parts"), "source")
-        .withColumn("turn", (F.col("block") % F.col("parts")).cast("int"))
-        .join(schedule, ["source", "turn"])
+    share = F.shiftrightunsigned(F.xxhash64(ROW), 11) / float(1 << 53)  # 0 or more, below 1
+    block = F.floor(share * F.ceil(F.col("_size.rows") / block_rows))
+    turns = schedule.select(F.struct("source", F.col("turn").cast("bigint").alias("turn")).alias("_turn"), F.col("slot").alias("_slot"))
+    placed = (
+        rows.join(F.broadcast(parts.select(F.col("source").alias("_source"), F.struct("rows", "parts").alias("_size"))), source == F.col("_source"))
+        .withColumn("_block", block)
+        .withColumn("_turn", F.struct(F.col("_source").alias("source"), (F.col("_block") % F.col("_size.parts")).alias("turn")))
+        .join(F.broadcast(turns), "_turn")
     )
-    slot = F.floor(F.col("block") / F.col("parts")) * period + F.col("slot")
-    return blocks.withColumn("slot", slot).withColumn("period", F.lit(period)).drop("_draw", "_range", "_before", "_within", "turn")
+    slot = F.floor(F.col("_block") / F.col("_size.parts")) * period + F.col("_slot")
+    place = F.struct(F.col("_source").alias("source"), F.col("_block").alias("block"), slot.alias("slot"), "_size.parts", F.lit(period).alias("period"))
+    return placed.select(*rows.columns, place.alias("_place"))

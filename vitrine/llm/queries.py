@@ -37,7 +37,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mix of the sources, with small sources lifted."""
     docs = with_row(_table(spark, data_dir, "documents")).select("doc_id", "source", ROW)
-    return mixing.interleave(docs).drop(ROW)
+    return mixing.interleave(docs).select("doc_id", "_place.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

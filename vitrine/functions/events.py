@@ -65,13 +65,34 @@ def parse_schema(fields: list[str] | None = None) -> T.StructType:
 
 
 def decode_payload(payload: Column, fields: list[str] | None = None) -> Column:
-    """Permissive JSON decode of a payload against the event schema (a struct column)."""
-    return F.from_json(
-        payload,
-        parse_schema(fields),
+    """Permissive JSON decode of a payload against the event schema (a struct column).
+
+    Spark's decoder stops after the first JSON value and ignores what follows.
+    The payload is therefore decoded as the only element of an array, with a
+    field after it: a second value or trailing text breaks the array, and the
+    event is null. A mistyped field leaves the others readable and sets the
+    corrupt-record column.
+    """
+    event = T.StructType([f for f in parse_schema(fields).fields if f.name != CORRUPT_COLUMN])
+    whole = T.StructType(
+        [
+            T.StructField("events", T.ArrayType(event)),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
+    )
+    decoded = F.from_json(
+        F.concat(F.lit('{"events":['), payload, F.lit('],"end":1}')),
+        whole,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
 
+    def only_event(found: Column) -> Column:
+        event = F.get(found["events"], F.lit(0)).withField(CORRUPT_COLUMN, found[CORRUPT_COLUMN])
+        return F.when((F.size(found["events"]) == 1) & (found["end"] == 1), event)
+
+    return F.transform(F.array(decoded), only_event)[0]
+
 
 def sql_text(value: str) -> str:
     """A Spark SQL string literal holding ``value`` exactly (backslashes and quotes escaped)."""

@@ -151,8 +151,8 @@ def quarantine_reason(payload: Column, event_type: Column, checks: dict[str, Col
     )
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """Judge every record; return all records with ``reason`` (null when the record passes).
+def judge_records(records: DataFrame) -> DataFrame:
+    """All records with all their columns and ``reason``: null when the record can serve as an event.
 
     Checks, first failing wins: 'empty' (null or empty payload), 'not_json'
     (not one JSON object), 'bad_type' (a present field of the wrong JSON
@@ -160,20 +160,17 @@ def quarantine(records: DataFrame) -> DataFrame:
     'unknown_type'. A null timestamp passes.
     """
     payload = F.col("payload")
-    staged = records.select("record_id", "broker_ts", payload, decoded_once(decode_payload(payload)))
+    staged = records.select(*records.columns, decoded_once(decode_payload(payload)))
     e = F.col(_PARSED)
-    bad_special = F.expr(_type_errors_beyond_spark_sql())
-    # A flagged payload is either malformed or mistyped; only the flagged rows are
-    # read a second time, as a loose string map, to tell the two apart.
-    loose = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
-    not_object = e.isNull() | F.when(e[CORRUPT_COLUMN].isNotNull(), loose.isNull()).otherwise(F.lit(False))
-    bad_type = e[CORRUPT_COLUMN].isNotNull() | bad_special
-    ts_text = e["timestamp"]
-    bad_time = ts_text.isNotNull() & F.expr(event_time_sql(f"{_PARSED}.timestamp")).isNull()
-    checks = {"not_object": not_object, "bad_type": bad_type, "bad_time": bad_time}
-    return staged.select(
-        "record_id",
-        "broker_ts",
-        "payload",
-        quarantine_reason(payload, e["event_type"], checks).alias("reason"),
-    )
+    bad_time = e["timestamp"].isNotNull() & F.expr(event_time_sql(f"{_PARSED}.timestamp")).isNull()
+    checks = {
+        "not_object": e.isNull(),
+        "bad_type": e[CORRUPT_COLUMN].isNotNull() | F.expr(_type_errors_beyond_spark_sql()),
+        "bad_time": bad_time,
+    }
+    return staged.select(*records.columns, quarantine_reason(payload, e["event_type"], checks).alias("reason"))
+
+
+def quarantine(records: DataFrame) -> DataFrame:
+    """``judge_records`` narrowed to record_id, broker_ts, payload and reason."""
+    return judge_records(records).select("record_id", "broker_ts", "payload", "reason")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from vitrine.session import shared_root
 
 CHECKPOINT_EVERY = 4
-BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def _cut(df: DataFrame, step: int) -> DataFrame:
@@ -108,13 +107,10 @@ def coview_rank(
     weight = nodes.agg(F.sum("w_total")).first()[0]
     rank = nodes.select("node", (F.col("w_total") / F.lit(weight)).alias("rank"))
     settled = rank
-    # The rank vector has one row per node; with the node count known, it is
-    # broadcast to the edge partitions only below a fixed size, else shuffled.
-    small = n <= BROADCAST_NODE_LIMIT
     for step in range(1, max_steps + 1):
         vector = rank.withColumnRenamed("node", "src")
         contrib = (
-            links.join(F.broadcast(vector) if small else vector, "src")
+            links.join(vector, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
@@ -133,4 +129,6 @@ def coview_rank(
             settled = rank
             if moved is not None and moved <= tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still moved by more than {tol} after {max_steps} steps")
     return rank.join(nodes.select("node", "degree"), "node").select(F.col("node").alias("product_name"), "rank", "degree")

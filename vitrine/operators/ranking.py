@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_index", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the row's 1-based position in ``order`` (which must be a total order).
@@ -26,7 +28,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     ranged = (
         df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # Stored once: range boundaries are sampled anew each time a plan runs, so rows
+    # and offsets must come from the same run.
+    local = materialize(ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
     counts = local.groupBy("_part").agg(F.max("_local").alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -3,8 +3,9 @@
 Event times carry no zone on the wire and mean UTC, so every plan runs with
 the session zone pinned to UTC. Scratch output (streaming checkpoints, tables
 written to cut lineage) goes under the folder the cluster names in
-``spark.checkpoint.dir``; only when it is unset, as in local tests, a fresh
-temporary folder is taken instead.
+``spark.checkpoint.dir``, or the session's checkpoint folder if one was set in
+code. With neither, a local session takes a fresh temporary folder; a cluster
+session is refused, since its executors share no local folder.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a new local one only when unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The cluster's shared checkpoint folder; a new local one only for a local session without any."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="vitrine-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

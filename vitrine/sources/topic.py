@@ -40,28 +40,9 @@ def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the session has cores over all cores.
-
-    JSON decoding is the costly step and runs in the scan's tasks; a table of
-    one file with one row group would decode in a single task. A table of
-    fewer files than cores is a small one (an archive written by a stream has
-    many files), so spreading it is cheap; a large table is left as it is
-    split. Records are spread by a hash of their unique record_id, which is
-    deterministic under retries without the local sort a round-robin spread
-    needs. Counting the files lists them on the driver and runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    if "record_id" in df.columns:
-        return df.repartition(cores, "record_id")
-    return df.repartition(cores)
-
-
 def read_records(spark: SparkSession, data_dir: str, name: str = "event_log") -> DataFrame:
     """Batch read of archived topic records."""
-    return spread_small_scan(read_table_file(spark, data_dir, name).select(*RECORD_COLUMNS))
+    return read_table_file(spark, data_dir, name).select(*RECORD_COLUMNS)
 
 
 def read_record_stream(
@@ -79,13 +60,15 @@ def read_record_stream(
     ``location`` is the data folder holding ``<table>.parquet`` (a folder of
     part files or a single file) for ``parquet``, a folder of JSON-line files
     for ``json``, and ``bootstrap.servers/topic`` for ``kafka``. Extra ``options`` pass through
-    to the reader (for example ``kafka.security.protocol``).
+    to the reader (for example ``kafka.security.protocol``). A topic record's id
+    joins its partition and offset; a JSON line's id is a hash of its file and
+    text, so equal lines of one file share it.
     """
     if fmt == "kafka":
         servers, _, topic = location.partition("/")
         raw = spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **options)).load()
         return raw.select(
-            F.lit(None).cast("bigint").alias("record_id"),
+            F.shiftleft(F.col("partition").cast("bigint"), 44).bitwiseOR(F.col("offset")).alias("record_id"),
             F.col("topic"),
             F.col("partition").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),
@@ -100,7 +83,7 @@ def read_record_stream(
     if fmt == "json":
         raw = reader.text(location)
         return raw.select(
-            F.lit(None).cast("bigint").alias("record_id"),
+            F.xxhash64("_metadata.file_path", "value").alias("record_id"),
             F.lit(None).cast("string").alias("topic"),
             F.lit(None).cast("int").alias("topic_partition"),
             F.lit(None).cast("bigint").alias("topic_offset"),

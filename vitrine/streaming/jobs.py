@@ -248,12 +248,20 @@ class VersionedArchive:
         however many records), and all appends are written in one job. Rows
         are range-partitioned by (version, record_id), so each task holds a
         contiguous block of versions and a very busy hour is still split over
-        several tasks.
+        several tasks. Versions go on after the highest one stored, and records
+        already archived (by record_id) are left out, so older versions keep
+        their rows and a repeated append adds nothing.
         """
+        spark, first = records.sparkSession, 0
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            stored = spark.read.parquet(self.path)
+            first = (stored.agg(F.max("archive_version")).first()[0] or 0) + 1
+            records = records.join(stored.select("record_id"), "record_id", "left_anti")
         hour = F.date_trunc("hour", "broker_ts")
         hours = records.select(hour.alias("hour")).distinct()
         order = Window.orderBy("hour")
-        versions = hours.select("hour", (F.row_number().over(order) - 1).alias("archive_version"))
+        versions = hours.select("hour", (F.row_number().over(order) - 1 + first).alias("archive_version"))
         rows = archive_rows(records.withColumn("hour", hour).join(versions, "hour").drop("hour"))
         parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (
@@ -271,11 +279,9 @@ class VersionedArchive:
         return spark.read.parquet(self.path).where(F.col("archive_version") <= version)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 1800) -> StreamingQuery:
-    """Wait for a finite run (availableNow / once) to finish and surface its error, if any."""
-    if not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish within {timeout_seconds}s")
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a finite run (availableNow / once) to finish, however long it takes, and surface its error."""
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error

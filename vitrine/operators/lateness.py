@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import cents_sum
+from vitrine.session import materialize
 
 def _is_timed_sale() -> Column:
     return (F.col("event_type") == F.lit("sale")) & F.col("total").isNotNull() & F.col("event_time").isNotNull()
 
 
 def hourly_watermarks(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
-    """One row per non-empty broker hour: batch_hour and the watermark W in force for it.
+    """One row per non-empty broker hour: batch_hour, the watermark W in force for it and its latest sale time.
 
     ``events`` are all typed records with broker_ts; every record makes its
     hour non-empty, and valid timed sales give the hour's latest sale time,
@@ -34,7 +35,7 @@ def hourly_watermarks(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
     )
     order = Window.orderBy("batch_hour")
     seen = hours.withColumn("seen", F.max("m").over(order.rowsBetween(Window.unboundedPreceding, -2)))
-    return seen.select("batch_hour", (F.col("seen") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
+    return seen.select("batch_hour", (F.col("seen") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"), F.col("m").alias("latest"))
 
 
 def late_sales(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
@@ -54,32 +55,38 @@ def late_sales(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
 
 
 def reconciliation(events: DataFrame, delay_minutes: int = 2) -> DataFrame:
-    """Closed windows whose streamed revenue lost late sales: batch vs streamed revenue."""
-    sales = events.where(_is_timed_sale())
-    dropped = late_sales(events, delay_minutes).select("record_id", F.lit(True).alias("dropped"))
-    final = sales.agg(F.max("event_time")).scalar() - F.expr(f"INTERVAL {delay_minutes} MINUTES")
-    marked = sales.join(dropped, "record_id", "left").withColumn("dropped", F.coalesce("dropped", F.lit(False)))
+    """Closed windows whose streamed revenue lost late sales: batch vs streamed revenue.
+
+    Each sale is flagged by its hour's watermark and summed into its window in
+    the same pass; the hourly table is all that a second pass reads for.
+    """
+    marks = materialize(hourly_watermarks(events, delay_minutes))
+    window_end = F.date_trunc("minute", "event_time") + F.expr("INTERVAL 1 MINUTE")
+    marked = (
+        events.where(_is_timed_sale())
+        .withColumn("batch_hour", F.date_trunc("hour", "broker_ts"))
+        .join(marks, "batch_hour")
+        .withColumn("dropped", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
+    )
     per_window = marked.groupBy("platform", F.date_trunc("minute", "event_time").alias("window_start")).agg(
         cents_sum("total").alias("batch_revenue"),
         cents_sum(F.when(~F.col("dropped"), F.col("total"))).alias("streamed_revenue"),
         F.count(F.when(F.col("dropped"), 1)).alias("late_sales"),
         cents_sum(F.when(F.col("dropped"), F.col("total"))).alias("lost_revenue"),
     )
+    final = marks.agg(F.max("latest")).scalar() - F.expr(f"INTERVAL {delay_minutes} MINUTES")
     return per_window.where(
         (F.col("late_sales") > 0) & (F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= final)
     ).select("platform", "window_start", "batch_revenue", "streamed_revenue", "late_sales", "lost_revenue")
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
+def first_arrivals(events: DataFrame, with_broker_ts: bool = False) -> DataFrame:
     """Drop redelivered copies: per event_id keep the earliest broker_ts, then smallest record_id.
 
-    Rows without an event_id pass unchanged. Planned as a ``min_by``
-    aggregation, so a much-repeated id is combined map-side.
+    Rows without an event_id pass unchanged: each is grouped by its record.
+    Planned as one ``min_by`` aggregation, so a much-repeated id is combined map-side.
     """
-    cols = ["record_id", "event_id", "event_time", "platform", "event_type", "total"]
-    keyed = events.where(F.col("event_id").isNotNull())
-    kept = keyed.groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), F.struct("broker_ts", "record_id")).alias("k")
-    ).select(*[F.col(f"k.{c}").alias(c) for c in cols])
-    return kept.unionByName(events.where(F.col("event_id").isNull()).select(*cols))
-
+    cols = ["record_id", "event_id", "event_time", "platform", "event_type", "total"] + ["broker_ts"] * with_broker_ts
+    own = F.when(F.col("event_id").isNull(), F.col("record_id"))
+    first = F.min_by(F.struct(*cols), F.struct("broker_ts", "record_id")).alias("k")
+    return events.groupBy(F.col("event_id").alias("_id"), own.alias("_own")).agg(first).select("k.*")

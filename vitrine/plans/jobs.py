@@ -16,9 +16,9 @@ from vitrine.operators import sales as sa
 from vitrine.operators.history import encode_payload
 from vitrine.plans.reports import history
 from vitrine.session import scratch_dir, use_utc
-from vitrine.sources.tables import TableStore
+from vitrine.sources.tables import TABLE_SCHEMAS, TableStore
 from vitrine.sources.topic import read_record_stream, read_records
-from vitrine.streaming import jobs
+from vitrine.streaming import jobs, lake
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
 
 SALES_WATERMARK_MINUTES = 2
@@ -111,7 +111,7 @@ def raw_events_date_range(spark: SparkSession, data_dir: str, start: str = "2025
 def daily_sales_job(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """sales_daily rolled up from the streamed sales_realtime table, days overwritten in place."""
     store = run_sales_stream(spark, data_dir, new_store(spark, "daily"))
-    jobs.write_sales_daily(store, tz)
+    jobs.run_to_end(jobs.start_sales_daily_job(store, "availableNow", tz))
     return store.read("sales_daily")
 
 
@@ -154,11 +154,16 @@ def history_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(folder).select(F.lit(None).cast("string").alias("key"), F.col("value"))
 
 
-def read_events_as_of(spark: SparkSession, data_dir: str, version: int = 3) -> DataFrame:
-    """The raw archive as it stood after append ``version`` (one append per broker hour)."""
+def read_events_as_of(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """The raw archive as it stood after append ``version`` (one append per broker hour); by default as it is now."""
     store = new_store(spark, "versions")
     archive = jobs.VersionedArchive(store.side_path("raw_events_versions"))
     archive.append_by_hour(read_records(spark, data_dir))
-    return archive.read_as_of(spark, version).select(
-        "record_id", "broker_ts", "payload", "event_id", "event_time", "event_type", "is_corrupt", "event_date"
-    )
+    return archive.read_as_of(spark, version).select(*TABLE_SCHEMAS["raw_events"].fieldNames())
+
+
+def lake_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every table up to date from the records and list what each holds."""
+    store = new_store(spark, "lake")
+    lake.refresh(record_stream(spark, data_dir), store, state_partitions=state_partitions(spark))
+    return lake.contents(store)

@@ -10,7 +10,13 @@ A table replaced as a whole (``replace``) is written to a new generation
 folder first; only after that write has committed is an empty marker file
 ``_committed-<generation>`` created. Readers use the newest committed
 generation, so they see the old table or the new one, never a partial one,
-and nothing is renamed or deleted in place.
+and nothing is renamed or deleted in place. On Delta, a replacement is one
+overwrite commit, so earlier versions stay readable.
+
+A stream always writes to the table's own folder. A batch rebuild of
+``sales_realtime`` is kept beside it: readers take the rebuilt windows and the
+streamed windows that end after them. A table with one row per key
+(``upsert``) is kept as a full copy plus the rows changed since.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.events import EVENT_FIELDS
@@ -62,6 +69,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 COMMIT_PREFIX = "_committed-"
+REBUILT_WINDOWS = "sales_realtime_rebuilt"
+
+# Keyed tables: key columns, and the order in which the greatest row of a key is its current one.
+KEYED_TABLES = {"stock_levels": (["platform", "product_name", "warehouse"], ["updated_at", "event_id", "stock_quantity"])}
+FOLD_EVERY = 100  # micro-batches between two full copies of a keyed table
 
 
 class TableStore:
@@ -93,11 +105,14 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
+        """Whether a path exists in its file system."""
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
     def _latest_generation(self, base: str) -> str | None:
+        if self.fmt == "delta":
+            return None
         fs, hpath = self._fs(base)
         if not fs.exists(hpath):
             return None
@@ -114,7 +129,7 @@ class TableStore:
     def is_written(self, name: str) -> bool:
         path = self.path(name)
         if self.fmt == "delta":
-            return self._exists(f"{path}/_delta_log")
+            return self.exists(f"{path}/_delta_log")
         fs, hpath = self._fs(path)
         if not fs.exists(hpath):
             return False
@@ -125,9 +140,34 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Current snapshot of a table; empty with its schema when not yet written."""
         schema = TABLE_SCHEMAS[self._known(name)]
-        if not self.is_written(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
+        if name in KEYED_TABLES:
+            return self._current_rows(name).select(*schema.fieldNames())
+        if self.is_written(name):
+            rows = self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
+        else:
+            rows = self.spark.createDataFrame([], schema)
+        if name == "sales_realtime" and self.side_current(REBUILT_WINDOWS):
+            rebuilt = self.read_side(REBUILT_WINDOWS, schema)
+            last = rebuilt.agg(F.max("window_end")).scalar()
+            rows = rebuilt.unionByName(rows.where(last.isNull() | (F.col("window_end") > last)))
+        return rows
+
+    def _current_rows(self, name: str) -> DataFrame:
+        """The current row of each key, with the columns that decide between updates."""
+        keys, order = KEYED_TABLES[name]
+        types = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
+        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in dict.fromkeys([*types, *order])])
+        schema = schema.add("batch_id", T.LongType())
+        rows, changes, folded = self.spark.createDataFrame([], schema), self.side_path(f"{name}_changes"), None
+        if self.is_written(name):
+            rows = self.spark.read.format(self.fmt).schema(schema).load(self.path(name))
+            folded = rows.agg(F.max("batch_id")).first()[0]
+        if self.exists(changes):
+            since = self.spark.read.format(self.fmt).schema(schema).load(changes)
+            rows = rows.unionByName(since if folded is None else since.where(F.col("batch_id") > folded))
+        columns = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
+        latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("latest")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it stood after commit ``version`` (Delta time travel).
@@ -157,14 +197,20 @@ class TableStore:
         return self.read("stock_levels")
 
     def read_stream(self, name: str) -> DataFrame:
-        """A table as a stream of its appended rows."""
+        """A table as a stream of its appended rows; the table may still be unwritten."""
         schema = TABLE_SCHEMAS[self._known(name)]
-        return self.spark.readStream.format(self.fmt).schema(schema).load(self.path(name))
+        if self.fmt == "delta":
+            return self.spark.readStream.format("delta").load(self.base(name)).select(*schema.fieldNames())
+        fs, hpath = self._fs(self.base(name))
+        fs.mkdirs(hpath)
+        return self.spark.readStream.format(self.fmt).schema(schema).load(self.base(name))
 
     # job-owned tables ----------------------------------------------------------
     def side_current(self, name: str) -> str | None:
         """Current generation path of a job-owned table, or None when never written."""
         base = self.side_path(name)
+        if self.fmt == "delta":
+            return base if self.exists(f"{base}/_delta_log") else None
         generation = self._latest_generation(base)
         return f"{base}/{generation}" if generation else None
 
@@ -184,7 +230,25 @@ class TableStore:
         """Write ``df`` as the table's new generation, then commit it."""
         return self._replace_at(self.base(name), df, partition_by)
 
+    def replace_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write a micro-batch's rows to a job-owned table; a replayed batch replaces its own rows."""
+        writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.format(self.fmt).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").save(self.side_path(name))
+
+    def upsert(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Merge a micro-batch's rows, at most one per key, into a keyed table.
+
+        Only these rows are written. Every ``FOLD_EVERY`` batches a full copy
+        is written too, so that reads stay cheap. A replayed batch changes nothing.
+        """
+        self.replace_batch(rows, f"{name}_changes", batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            self.replace(self._current_rows(name).withColumn("batch_id", F.lit(batch_id).cast("bigint")), name)
+
     def _replace_at(self, base: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        if self.fmt == "delta":
+            df.write.format("delta").mode("overwrite").partitionBy(*(partition_by or [])).save(base)
+            return base
         generation = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:

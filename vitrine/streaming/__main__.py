@@ -7,7 +7,10 @@ On a cluster, ship the package with ``spark-submit --py-files vitrine.zip``
 and submit this file with the same arguments.
 
 Jobs: sales (closed revenue windows), alerts, raw (the raw archive), stock
-(stock-level upserts), quarantine. The source, table root and trigger are
+(stock-level upserts), daily (the daily roll-up), feed (dashboard messages),
+quarantine, late-sales, dedup, sliding (sliding revenue windows), counts,
+heavy-hitters, sessions and crossings; ``lake`` runs those behind every table at
+once. The source, table root and trigger are
 settings; each job keeps its own checkpoint under the table root, so starting
 it again resumes where it stopped.
 """
@@ -20,22 +23,14 @@ from vitrine.session import use_utc
 from vitrine.sources.connectors import object_store_settings, session, state_store_settings
 from vitrine.sources.tables import TableStore
 from vitrine.sources.topic import read_record_stream
-from vitrine.streaming import jobs
-from vitrine.streaming.maintenance import start_quarantine_job
+from vitrine.streaming import jobs, lake
 
-STARTERS = {
-    "sales": lambda records, store, trigger, parts: jobs.start_sales_job(records, store, trigger=trigger, state_partitions=parts),
-    "alerts": lambda records, store, trigger, parts: jobs.start_alert_job(records, store, trigger=trigger),
-    "raw": lambda records, store, trigger, parts: jobs.start_raw_archive_job(records, store, trigger=trigger),
-    "stock": lambda records, store, trigger, parts: jobs.start_stock_levels_job(records, store, trigger=trigger),
-    "quarantine": lambda records, store, trigger, parts: start_quarantine_job(records, store, trigger=trigger),
-}
 DEFAULT_TRIGGERS = {"sales": jobs.SALES_TRIGGER}
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="vitrine.streaming", description="Run one streaming job.")
-    parser.add_argument("job", choices=sorted(STARTERS))
+    parser.add_argument("job", choices=["lake", *sorted(lake.STARTERS)])
     parser.add_argument("--source", required=True, help="folder of records or JSON lines, or servers/topic for kafka")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "kafka"])
     parser.add_argument("--root", required=True, help="table root: a local path, hdfs:// or s3a:// URI")
@@ -58,7 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     records = read_record_stream(spark, args.source, args.format, starting_offsets=args.starting_offsets)
     store = TableStore(spark, args.root, args.table_format)
     trigger = args.trigger if args.trigger is not None else DEFAULT_TRIGGERS.get(args.job)
-    STARTERS[args.job](records, store, trigger, args.state_partitions).awaitTermination()
+    if args.job == "lake":
+        lake.refresh(records, store, trigger, args.state_partitions)
+        return
+    lake.STARTERS[args.job](records, store, trigger, args.state_partitions).awaitTermination()
 
 
 if __name__ == "__main__":

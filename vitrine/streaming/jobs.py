@@ -9,7 +9,8 @@ job, so a restart resumes offsets and state with no lost or repeated output.
   (append mode: a window is written once, when the watermark passes its end);
 * alerts: both alert rules in one stateless pass;
 * raw archive: every record, corrupt ones included, partitioned by event date;
-* stock levels: latest level per key, upserted per micro-batch;
+* stock levels: latest level per key, changed keys upserted per micro-batch;
+* daily sales: the days that new revenue windows fall in, rolled up again;
 * heavy hitters: most-viewed products in a fixed-size mergeable summary;
 * dashboard feed: one JSON message per new revenue row or alert.
 """
@@ -23,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.events import WIRE_TIME_FORMAT
 from vitrine.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, detect_alerts
 from vitrine.operators.events import is_valid_sale, parse_events
-from vitrine.operators.sales import WINDOW_COLUMNS, daily_sales, windowed_revenue
-from vitrine.operators.stock import STOCK_FIELDS, STOCK_KEY, STOCK_LEVEL_COLUMNS, latest_levels, stock_updates
+from vitrine.operators.sales import WINDOW_COLUMNS, daily_sales, local_date, windowed_revenue
+from vitrine.operators.stock import STOCK_FIELDS, latest_levels, stock_updates
 from vitrine.session import shuffle_partitions
-from vitrine.sources.tables import TableStore
+from vitrine.sources.tables import REBUILT_WINDOWS, TableStore
 
 SALES_TRIGGER = "10 seconds"
 SALES_WATERMARK = "2 minutes"
@@ -114,25 +115,14 @@ def start_raw_archive_job(records: DataFrame, store: TableStore, trigger: str |
     return _start(writer, trigger, store.path("raw_events"))
 
 
-def upsert_stock_levels(store: TableStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of stock updates into ``stock_levels``.
+def upsert_stock_levels(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of stock updates into ``stock_levels``, writing the changed keys only.
 
-    The new table is the latest level per key over the current table and the
-    batch (a late update older than the stored one changes nothing). Taking
-    the latest is idempotent, so replaying a batch after a failure gives the
-    same table. The table has one row per key, so rewriting it costs the
-    number of keys, not the number of events; it is replaced atomically. The
-    files also keep the winning update's event_id, the tie-breaker for a later
-    update with the same time; table reads leave it out.
+    A late update, older than the stored one, changes nothing. The files also
+    keep the winning update's event_id, the tie-breaker for a later update
+    with the same time; table reads leave it out.
     """
-    stored = [*STOCK_LEVEL_COLUMNS, "event_id"]
-    if store.is_written("stock_levels"):
-        current = store.spark.read.format(store.fmt).load(store.path("stock_levels")).select(*stored)
-    else:
-        current = batch.limit(0).select(*STOCK_KEY, "stock_quantity", F.col("event_time").alias("updated_at"), "event_id")
-    history = current.select(*STOCK_KEY, "event_id", F.col("updated_at").alias("event_time"), "stock_quantity")
-    merged = latest_levels(history.unionByName(batch), with_event_id=True)
-    store.replace(merged.select(*stored), "stock_levels")
+    store.upsert(latest_levels(batch, with_event_id=True), "stock_levels", batch_id)
 
 
 def start_stock_levels_job(records: DataFrame, store: TableStore, trigger: str | None = None) -> StreamingQuery:
@@ -140,7 +130,7 @@ def start_stock_levels_job(records: DataFrame, store: TableStore, trigger: str |
     updates = stock_updates(parse_events(records, fields=STOCK_FIELDS, keep=()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_stock_levels(store, batch)
+        upsert_stock_levels(store, batch, batch_id)
 
     writer = (
         updates.writeStream.foreachBatch(merge)
@@ -178,17 +168,23 @@ def start_update_feed_job(store: TableStore, trigger: str | None = None, sink: s
     return _start(writer, trigger, sink or store.side_path("dashboard_feed"))
 
 
-def write_sales_daily(store: TableStore, tz: str = "UTC") -> None:
-    """Roll ``sales_realtime`` up to ``sales_daily``, replacing only the days present in the input.
+def write_sales_daily(store: TableStore, tz: str = "UTC", days: DataFrame | None = None) -> None:
+    """Roll ``sales_realtime`` up to ``sales_daily``: all days, or only those in ``days`` (sale_date).
 
     Dynamic partition overwrite rewrites the ``sale_date`` partitions the
-    input touches and leaves other days as they were, so a rerun over the
-    same input is idempotent and a rerun after new windows updates only
-    their days.
+    input touches and leaves other days as they were, so a rerun is idempotent.
     """
-    daily = daily_sales(store.read("sales_realtime"), tz)
+    windows = store.read("sales_realtime")
+    if days is not None:
+        first, last = days.agg(F.min("sale_date"), F.max("sale_date")).first()
+        if first is None:
+            return
+        # The range, a day wider for the time zone, skips files; the join keeps exactly the days asked for.
+        near = F.col("window_start").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 2))
+        windows = windows.where(near).withColumn("sale_date", local_date("window_start", tz)).join(days, "sale_date", "left_semi")
     (
-        daily.write.format(store.fmt)
+        daily_sales(windows, tz)
+        .write.format(store.fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_date")
@@ -196,18 +192,35 @@ def write_sales_daily(store: TableStore, tz: str = "UTC") -> None:
     )
 
 
+def start_sales_daily_job(store: TableStore, trigger: str | None = None, tz: str = "UTC") -> StreamingQuery:
+    """Keep ``sales_daily`` up to date: each run rolls up only the days that new windows fall in."""
+
+    def roll_up(batch: DataFrame, batch_id: int) -> None:
+        write_sales_daily(store, tz, batch.select(local_date("window_start", tz).alias("sale_date")).distinct())
+
+    writer = (
+        store.read_stream("sales_realtime")
+        .writeStream.foreachBatch(roll_up)
+        .option("checkpointLocation", store.checkpoint("sales_daily"))
+        .queryName("sales_daily")
+    )
+    return _start(writer, trigger)
+
+
 def rebuild_sales_realtime(store: TableStore, watermark_minutes: int = 2) -> None:
-    """Recompute ``sales_realtime`` from ``raw_events`` and replace it in one atomic switch.
+    """Recompute the closed windows of ``sales_realtime`` from ``raw_events`` and switch readers to them at once.
 
     Keeps the windows a stream would have closed: those ending at or before
     the latest valid-sale event time minus the watermark delay. No sale is
     dropped as late, so this also repairs windows a stream lost to lateness.
+    The stream goes on in its own folder, from its own checkpoint; readers take
+    its windows from the end of the rebuilt ones on.
     """
     raw = store.read("raw_events")
     sales = raw.where(is_valid_sale() & F.col("event_time").isNotNull())
     closed_by = sales.agg(F.max("event_time")).scalar() - F.expr(f"INTERVAL {watermark_minutes} MINUTES")
     windows = windowed_revenue(sales).where(F.col("window_end") <= closed_by)
-    store.replace(windows.select(*WINDOW_COLUMNS), "sales_realtime")
+    store.replace_side(windows.select(*WINDOW_COLUMNS), REBUILT_WINDOWS)
 
 
 def publish_events(messages: DataFrame, fmt: str, location: str, **options: str) -> None:
@@ -272,11 +285,12 @@ class VersionedArchive:
             .parquet(self.path)
         )
 
-    def read_as_of(self, spark, version: int) -> DataFrame:
-        """Rows of versions 0..``version``."""
-        if version < 0:
+    def read_as_of(self, spark, version: int | None = None) -> DataFrame:
+        """Rows of versions 0..``version``; of all versions when none is given."""
+        if version is not None and version < 0:
             raise ValueError("version must be >= 0")
-        return spark.read.parquet(self.path).where(F.col("archive_version") <= version)
+        rows = spark.read.parquet(self.path)
+        return rows if version is None else rows.where(F.col("archive_version") <= version)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

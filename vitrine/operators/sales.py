@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import cents_sum, cents_sum_or_zero, is_number
+from vitrine.session import materialize
 
 WINDOW_COLUMNS = ["platform", "window_start", "window_end", "total_revenue"]
 
@@ -201,35 +202,27 @@ def top_products_daily(sales: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def fill_minutes(windows: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per platform, one row per whole minute from its first to last window, gaps as 0.0.
+def fill_minutes(sales: DataFrame) -> DataFrame:
+    """Revenue and sales per platform and whole minute from its first to last sale, gaps as 0.0.
 
-    The minute grid is generated per platform with ``sequence`` + ``explode``
-    from the platform's first and last minute; its size is the time span in
-    minutes, independent of the number of sales.
+    The minutes with sales are computed once and stored; the grid is generated
+    per platform from the first and last of them, so its size is the time span
+    in minutes, independent of the number of sales.
     """
-    windows = windows.where(F.col("platform").isNotNull())
-    counts = (
+    per_minute = materialize(
         sales.where(F.col("event_time").isNotNull() & F.col("platform").isNotNull())
         .groupBy("platform", F.date_trunc("minute", "event_time").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("sales"))
-    )
-    spans = windows.groupBy("platform").agg(
-        F.min("window_start").alias("first"), F.max("window_start").alias("last")
-    )
-    grid = spans.select(
-        "platform",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MINUTE"))).alias("window_start"),
+        .agg(cents_sum("total").alias("revenue"), F.count(F.lit(1)).alias("sales"))
     )
+    spans = per_minute.groupBy("platform").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
+    minutes = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MINUTE"))).alias("window_start")
     return (
-        grid.join(windows.select("platform", "window_start", "total_revenue"), ["platform", "window_start"], "left")
-        .join(counts, ["platform", "window_start"], "left")
+        spans.select("platform", minutes)
+        .join(per_minute, ["platform", "window_start"], "left")
         .select(
             "platform",
             "window_start",
-            F.when(F.col("total_revenue").isNull() & F.col("sales").isNull(), F.lit(0.0))
-            .otherwise(F.col("total_revenue"))
-            .alias("revenue"),
+            F.when(F.col("sales").isNull(), F.lit(0.0)).otherwise(F.col("revenue")).alias("revenue"),
             F.coalesce(F.col("sales"), F.lit(0)).cast("bigint").alias("sales"),
         )
     )

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import sales as sa
 from vitrine.operators.history import encode_payload
-from vitrine.plans.reports import history
+from vitrine.plans.reports import catalog, events, history
 from vitrine.session import scratch_dir, use_utc
 from vitrine.sources.tables import TABLE_SCHEMAS, TableStore
 from vitrine.sources.topic import read_record_stream, read_records
 from vitrine.streaming import jobs, lake
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
+from vitrine.streaming.maintenance import write_revenue_versions, write_sales_facts
 
 SALES_WATERMARK_MINUTES = 2
 
@@ -167,3 +168,16 @@ def lake_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "lake")
     lake.refresh(record_stream(spark, data_dir), store, state_partitions=state_partitions(spark))
     return lake.contents(store)
+
+
+def sales_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean sales table from the archive and the topic, matched to the catalog."""
+    fields = ["event_id", "timestamp", "platform", "event_type", "product_name", "quantity", "total", "customer_id"]
+    store = new_store(spark, "facts")
+    topic = events(spark, data_dir, fields, keep=("record_id", "broker_ts"))
+    return write_sales_facts(store, topic, history(spark, data_dir), catalog(spark, data_dir))
+
+
+def revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's reported revenue changed with every later load of the archive."""
+    return write_revenue_versions(new_store(spark, "restatements"), history(spark, data_dir))

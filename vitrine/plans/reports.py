@@ -1,7 +1,7 @@
 """Batch reports over a data folder of Parquet tables.
 
-Each public function takes ``(spark, data_dir)`` and returns a lazy
-DataFrame; nothing is collected. ``data_dir`` holds ``event_log`` (topic
+Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Reports
+that use an intermediate several times store it first, which runs a job. ``data_dir`` holds ``event_log`` (topic
 records), ``event_history`` (the typed archive of the previous month),
 ``product_catalog`` and ``warehouse_sites``. Event payloads are parsed with
 only the fields a report needs, so the JSON decode reads no more than it must.
@@ -175,8 +175,7 @@ def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_revenue_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute revenue series per platform with empty minutes as zero."""
-    s = sales(spark, data_dir)
-    return sa.fill_minutes(sa.windowed_revenue(s), s)
+    return sa.fill_minutes(sales(spark, data_dir))
 
 
 def revenue_anomaly_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,6 +340,12 @@ def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return qu.quality_daily(events(spark, data_dir, keep=("record_id", "broker_ts", "payload")))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that producers send, by JSON type, with when it was seen."""
+    use_utc(spark)
+    return qu.field_profile(read_records(spark, data_dir))
+
+
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids delivered more than once, and whether the copies are identical."""
     return qu.duplicate_event_ids(events(spark, data_dir, ["event_id"], keep=("broker_ts", "payload")))

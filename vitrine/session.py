@@ -56,6 +56,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for a while, then its former one back."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Use ``partitions`` shuffle partitions while a streaming query starts.
@@ -68,10 +79,5 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[
     if partitions is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
         yield
-    finally:
-        spark.conf.set(key, previous)

@@ -221,9 +221,9 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(self.fmt).schema(schema).load(current)
 
-    def replace_side(self, df: DataFrame, name: str) -> str:
+    def replace_side(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write a new generation of a job-owned table and commit it."""
-        return self._replace_at(self.side_path(name), df)
+        return self._replace_at(self.side_path(name), df, partition_by)
 
     # writes ------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.events import parse_events
+from vitrine.session import materialize
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -84,7 +85,7 @@ class HeavyHitters:
         if done:
             return
         counters = state.where(F.col("product_name") != TOTAL_KEY).select("product_name", "count")
-        counts = view_counts(batch)
+        counts = materialize(view_counts(batch))
         total = state.where(F.col("product_name") == TOTAL_KEY).select("count").unionByName(
             counts.select("count")
         ).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"))

@@ -279,3 +279,22 @@ def test_licences(spark, scratch):
         "top.c": (None, None, None),
         None: (None, None, None),
     }
+
+
+def test_extra_columns_with_clashing_names(spark, scratch):
+    taken = ["share", "quality", "target", "score", "words", "n_words", "root", "class", "refers_to", "_lines", "found"]
+    texts = [ENGLISH, GERMAN, None, "", ENGLISH]
+    rows = [(i, t, "en", t, "u", *["old"] * len(taken)) for i, t in enumerate(texts)]
+    schema = "doc_id bigint, text string, lang string, html string, url string, " + ", ".join(f"{c} string" for c in taken)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/wide.parquet")
+    docs = spark.read.parquet(f"{scratch}/wide.parquet")
+    assert list(language.fit_prototypes(docs.withColumnRenamed("doc_id", "key"))) == ["en"]
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, quality int")
+    quality.fit_quality(docs, labels)
+    judged = rules.apply_rules(docs, labels).collect()
+    assert sorted(r.n_words for r in judged) == sorted(len((t or "").split()) for t in texts) and {r.share for r in judged} == {"old"}
+    classes = simhash.near_duplicates(docs.withColumn("fp", simhash.fingerprint_udf()("text"))).collect()
+    assert len({r["class"] for r in classes}) == 3 and {r.root for r in classes} == {"old"}
+    pages = with_row(docs.withColumnRenamed("doc_id", "page_id"))
+    least = warc.plan_records(pages, least_bytes=10).where("refers_to is not null").collect()
+    assert [(r.page_id, r.refers_to) for r in least] == [(4, 0)]

@@ -93,7 +93,7 @@ def fit_prototypes(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[
     most ``MOST_LANGUAGES`` languages are learned, so their shares can be
     broadcast. The driver receives one vector per language and task of the sample.
     """
-    known = labelled.where(F.col("lang").isNotNull())
+    known = labelled.where(F.col("lang").isNotNull()).select("key", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(float(sample_rows)) / F.count(F.lit(1))).alias("share"))
     share = share.orderBy("share", "lang").limit(MOST_LANGUAGES)
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)

@@ -102,7 +102,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     def extract(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    rows = docs.join(F.broadcast(sample), "doc_id").select(extract("text").alias("features"), "quality").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(extract("text").alias("features"), "quality").toArrow()
     lists = rows["features"].combine_chunks()
     found = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]) if len(lists) else []
     return fit(found, rows["quality"].to_numpy())

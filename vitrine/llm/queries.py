@@ -84,8 +84,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and verdict of every document; documents labelled good are the trusted text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     judged = rules.apply_rules(docs, _table(spark, data_dir, "labels").where("quality = 1"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
+    return judged.select("doc_id", *rules.COUNTS, "base_failed", "kept", "score")
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

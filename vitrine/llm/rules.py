@@ -20,11 +20,12 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WORDS = r"array_remove(split(coalesce({text}, ''), '[\\x20\\x09-\\x0D]+'), '')"
 #: Words in windows of five that occur at least twice. Equal hashes meet after sorting; the windows' places are
 #: sorted again, and each covers the words up to the next place, five at most.
 REPEATED = """
-    transform(array(transform(words, w -> xxhash64(w))), h ->
+    transform(array(transform(_words, w -> xxhash64(w))), h ->
       transform(array(if(size(h) < 5, cast(array() as array<bigint>),
         transform(sequence(0, greatest(size(h) - 5, 0)), i -> xxhash64(h[i], h[i + 1], h[i + 2], h[i + 3], h[i + 4])))), seen ->
         if(size(seen) = size(array_distinct(seen)), 0L,
@@ -37,16 +38,21 @@ REPEATED = """
 
 
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words; all 0 for a null or empty text."""
+    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words; all 0 for a null or empty text.
+
+    Columns of these names in ``docs`` are replaced.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = docs.withColumn("words", F.expr(WORDS.format(text=f"`{text}`"))).withColumn("lines", lines)
+    kept = [c for c in docs.columns if c not in COUNTS]
+    row = F.struct(*kept).alias("_kept")  # in a struct, the other columns' names cannot clash with the working ones
+    counted = docs.select(row, F.expr(WORDS.format(text=f"`{text}`")).alias("_words"), lines.alias("_lines"))
     return counted.select(
-        *docs.columns,
-        F.size("words").cast("bigint").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        "_kept.*",
+        F.size("_words").cast("bigint").alias("n_words"),
+        F.char_length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.expr(REPEATED).alias("n_repeat_words"),
     )
 
@@ -70,7 +76,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, t
     trusted document all ratios are 0.
     """
     ids = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows)
-    marked = docs.join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
     counts = marked.select("target", F.explode(ngram_buckets(buckets=buckets)).alias("bucket")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.count("target").alias("target")
     )

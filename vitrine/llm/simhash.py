@@ -157,9 +157,12 @@ def components(links: DataFrame, max_steps: int = 100) -> DataFrame:
 def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Add ``class`` to every row of ``rows`` (with a fingerprint ``fp``): equal for connected fingerprints.
 
+    A ``class`` column that ``rows`` already has is replaced.
+
     The class is the smallest fingerprint of the component. Exact copies share
     a fingerprint and are looked at once.
     """
     distinct = stored(rows.select("fp").distinct(), "fingerprints")
     roots = stored(components(ball_links(distinct, max_bits)), "classes")
-    return rows.join(roots, "fp", "left").withColumn("class", F.coalesce("root", "fp")).drop("root")
+    roots = roots.withColumnRenamed("root", "_root")
+    return rows.join(roots, "fp", "left").withColumn("class", F.coalesce("_root", "fp")).drop("_root")

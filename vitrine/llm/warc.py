@@ -43,12 +43,13 @@ ARROW_SCHEMA = pa.schema(
 
 
 def plan_records(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Add digest, refers_row and refers_to to ``pages`` (_row, page_id, url, html).
+    """Add refers_row and refers_to to ``pages`` (_row, page_id, url, html).
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest page_id (null ids last, then the first in the table) is archived
     in full and the others refer to it. A null html counts as empty. Digests
     are grouped without the payloads; only rows that revisit are joined back.
+    Columns of these names in ``pages`` are replaced.
     """
     digest = F.sha2(F.coalesce("html", F.lit("")), 256)
     narrow = pages.where(F.octet_length("html") >= least_bytes).select(ROW, "page_id", digest.alias("digest"))
@@ -57,7 +58,7 @@ def plan_records(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> Da
     firsts = stored(narrow.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-pages")
     revisits = narrow.join(firsts, "digest").where(F.col(f"first.{ROW}") != F.col(ROW))
     revisits = stored(revisits.select(ROW, F.col(f"first.{ROW}").alias("refers_row"), F.col("first.page_id").alias("refers_to")), "revisits")
-    return pages.join(revisits, ROW, "left")
+    return pages.drop("refers_row", "refers_to").join(revisits, ROW, "left")
 
 
 def _record_id(run: str, row: int) -> str:

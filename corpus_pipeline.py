@@ -42,8 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def order_by_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in the order of the mix, so that reading on meets the sources by their weights."""
-    placed = mixing.interleave(with_row(docs))
-    return placed.repartitionByRange("_place.slot", ROW).sortWithinPartitions("_place.slot", ROW).select(*docs.columns)
+    rows = with_row(docs)
+    places = stored(mixing.interleave(rows.select("source", ROW)).select(ROW, F.col("_place.slot").alias("_slot")), "mix-places")
+    placed = rows.join(places.hint("shuffle_hash"), ROW)  # the places are hashed, so the texts are not sorted for the join
+    return placed.repartitionByRange("_slot", ROW).sortWithinPartitions("_slot", ROW).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -159,11 +159,25 @@ def test_mix_places_all_rows(spark, scratch):
     found = mixing.interleave(with_row(documents(spark, rows, scratch)), block_rows=4).select("_place.*").collect()
     assert len(found) == 700 and {r.source for r in found} == {"big", "small", mixing.NO_SOURCE}
     assert len({(r.source, r.block) for r in found}) == len({r.slot for r in found})
+    for source, size in {"big": 100, "small": 100, mixing.NO_SOURCE: 500}.items():
+        blocks = Counter(r.block for r in found if r.source == source)
+        assert blocks == dict.fromkeys(range(size // 4), 4)
     weights = spark.createDataFrame([("big", 1)], "source string, parts int")
     with pytest.raises(ValueError):
         mixing.interleave(with_row(documents(spark, rows, f"{scratch}/b")), weights)
 
 
+def test_mix_stays_within_one_block_of_rows(spark, scratch):
+    rows = [(i, "t", None, "a" if i % 3 else "b") for i in range(9000)]  # several shards a source
+    weights = spark.createDataFrame([("a", 3), ("b", 2)], "source string, parts int")
+    found = mixing.interleave(with_row(documents(spark, rows, scratch)), weights, block_rows=16).select("_place.*").collect()
+    slots = Counter((r.slot, r.source) for r in found)
+    taken, last = Counter(), min(max(r.slot for r in found if r.source == s) for s in "ab")
+    for slot in range(last):
+        taken.update({s: slots[slot, s] for s in "ab"})
+        assert all(abs(taken[s] - 16 * (slot + 1) * part) < 16 for s, part in (("a", 0.6), ("b", 0.4)))
+
+
 def test_quality_held_out():
     draw = np.random.default_rng(0)
     good = [" ".join(draw.permutation(ENGLISH.split())) for _ in range(60)]

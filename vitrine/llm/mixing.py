@@ -20,6 +20,7 @@ from vitrine.llm.common import ROW, stored
 
 PERIOD = 1000
 BLOCK_ROWS = 16
+SHARD_ROWS = 1024  # rows of a source that are ranked together, on average
 SMOOTHING = 0.7
 NO_SOURCE = "(none)"
 
@@ -81,9 +82,11 @@ def interleave(rows: DataFrame, weights: DataFrame | None = None, block_rows: in
     source of its own, named ``(none)``. Nothing is dropped or repeated: when a
     source ends, its later slots stay empty and the others go on.
 
-    A source's n rows are dealt to n / ``block_rows`` blocks by a hash of the
-    row number, so a block holds ``block_rows`` rows on average. Placing a row
-    needs the source sizes only: rows are neither ranked nor shuffled. There
+    Every block holds ``block_rows`` rows, but for a source's last. A source's
+    rows are taken in the order of a hash of their number: the hash deals them
+    to shards of about ``SHARD_ROWS``, which are ranked one by one and follow
+    each other, so no task ranks a whole source. The rows are shuffled once:
+    pass the columns that identify them and join the texts afterwards. There
     are at most as many sources as parts in a period, which bounds what is broadcast.
     """
     source = F.coalesce("source", F.lit(NO_SOURCE))
@@ -95,11 +98,19 @@ def interleave(rows: DataFrame, weights: DataFrame | None = None, block_rows: in
     period = parts.agg(F.sum("parts")).first()[0] or 1
 
     share = F.shiftrightunsigned(F.xxhash64(ROW), 11) / float(1 << 53)  # 0 or more, below 1
-    block = F.floor(share * F.ceil(F.col("_size.rows") / block_rows))
+    shard = F.struct("_source", F.floor(share * F.ceil(F.col("_size.rows") / SHARD_ROWS)).alias("number"))
+    sized = parts.select(F.col("source").alias("_source"), F.struct("rows", "parts").alias("_size"))
+    dealt = rows.join(F.broadcast(sized), source == F.col("_source")).withColumn("_shard", shard)
+    earlier = Window.partitionBy("_shard._source").orderBy("_shard.number").rowsBetween(Window.unboundedPreceding, -1)
+    shards = dealt.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"))
+    shards = stored(shards.select("_shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before")), "mix-shards")
+
+    within = F.row_number().over(Window.partitionBy("_shard").orderBy(share, ROW)) - 1
     turns = schedule.select(F.struct("source", F.col("turn").cast("bigint").alias("turn")).alias("_turn"), F.col("slot").alias("_slot"))
     placed = (
-        rows.join(F.broadcast(parts.select(F.col("source").alias("_source"), F.struct("rows", "parts").alias("_size"))), source == F.col("_source"))
-        .withColumn("_block", block)
+        dealt.withColumn("_within", within)
+        .join(shards, "_shard")
+        .withColumn("_block", F.floor((F.col("_before") + F.col("_within")) / block_rows))
         .withColumn("_turn", F.struct(F.col("_source").alias("source"), (F.col("_block") % F.col("_size.parts")).alias("turn")))
         .join(F.broadcast(turns), "_turn")
     )

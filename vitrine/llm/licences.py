@@ -1,23 +1,30 @@
 """Find the licence of every file: its own notice, else that of the nearest directory above with a licence file.
 
-Notices (comment headers, lines that speak of a licence, whole licence files)
-are compared with licence templates as sparse TF-IDF vectors by cosine. All of
-it runs as SQL functions.
+Licence files and comment headers are first compared as a whole with the full
+licence texts. Where none of them fits, short notices decide: the lines that
+speak of a licence, the header and the licence file are compared with what
+notices usually say. Texts are compared as sparse TF-IDF vectors by cosine. All
+of it runs as SQL functions.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import ROW, stored
 
 LEAST_COSINE = 0.6
+LEAST_FULL_COSINE = 0.9  # full texts of different licences share much of their wording: MPL 1.1 and 2.0 have 0.89
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice|unlicense)([._-].*)?$"
 LICENCE_WORDS = r"(?i)licen[cs]e|spdx|copyright|warranty|permission is hereby|redistribut|public domain"
 COMMENT_HEADER = r"\\A\\s*((?:[ \\t]*(?:#|//|/?\\*|--|;|%)[^\\n]*(?:\\n|\\z))+)"
 
-#: What notices and licence files say, by SPDX identifier.
+#: Full licence texts, each in a file named by its SPDX identifier.
+FULL_TEXTS = Path(__file__).with_name("licence_texts")
+#: What notices and short licence files say, by SPDX identifier.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -59,6 +66,11 @@ def template_table(spark: SparkSession, templates: dict[str, list[str]] = TEMPLA
     return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "template int, licence string, text string")
 
 
+def full_texts() -> dict[str, list[str]]:
+    """The full text of each licence in ``FULL_TEXTS``, by SPDX identifier."""
+    return {path.stem: [path.read_text(encoding="utf-8")] for path in sorted(FULL_TEXTS.glob("*.txt"))}
+
+
 def _terms(df: DataFrame, *keys: str) -> DataFrame:
     """Term counts of ``text`` per key: runs of letters, and of digits with inner points."""
     terms = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+|\p{N}+(?:\.\p{N}+)*"), F.lit(0))
@@ -89,12 +101,13 @@ def match_templates(notices: DataFrame, templates: DataFrame, least_cosine: floa
 
 
 def scan_licences(files: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Licence of every file in ``files`` (path, text and more; a plain table scan).
+    """Licence of every file in ``files`` (path, text, a ``_row`` number and more).
 
     Adds licence, cosine, found_in (``file``, ``directory`` or null) and
     licence_dir, the directory whose licence file decides. A file's own notice
     comes first; without one it has the licence of the nearest directory at or
-    above its own that holds a licence file. A null path has no directory.
+    above its own that holds a licence file. A full licence text decides before
+    any single line of it. A null path has no directory.
     """
     templates = template_table(files.sparkSession) if templates is None else templates
     parts = F.split("path", "/")
@@ -105,12 +118,17 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None) -> DataF
     speaking = rows.where(F.col("text").rlike(LICENCE_WORDS))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(LICENCE_WORDS))
     header = F.array(F.expr(f"regexp_extract(text, '{COMMENT_HEADER}', 1)"), F.when(F.col("is_licence"), F.col("text")))
-    notices = speaking.select(ROW, "dir", "is_licence", F.explode(F.concat(lines, header)).alias("text")).where("text <> ''")
+    said = F.concat(F.transform(lines, lambda t: F.struct(t.alias("text"), F.lit(False).alias("whole"))),
+                    F.transform(header, lambda t: F.struct(t.alias("text"), F.lit(True).alias("whole"))))
+    notices = speaking.select(ROW, "dir", "is_licence", F.explode(said).alias("said")).select(ROW, "dir", "is_licence", "said.*").where("text <> ''")
     notices = stored(notices.withColumn("digest", F.sha2("text", 256)), "licence-notices")
-    best = stored(match_templates(notices.groupBy("digest").agg(F.first("text").alias("text")), templates), "licence-matches")
-    found = stored(notices.drop("text").join(best, "digest"), "licences-found")
+    distinct = notices.groupBy("digest").agg(F.first("text").alias("text"), F.max("whole").alias("whole"))
+    full = match_templates(distinct.where("whole"), template_table(files.sparkSession, full_texts()), LEAST_FULL_COSINE)
+    full = full.withColumn("part", F.lit(0))
+    best = stored(full.unionByName(match_templates(distinct, templates).withColumn("part", F.lit(1))), "licence-matches")
+    found = stored(notices.drop("text", "whole").join(best, "digest"), "licences-found")
 
-    rank = F.struct((-F.col("cosine")).alias("less"), "licence")
+    rank = F.struct("part", (-F.col("cosine")).alias("less"), "licence")
     own = found.groupBy(ROW).agg(F.min(rank).alias("own"))
     of_dir = found.where("is_licence and dir is not null").groupBy(F.col("dir").alias("above")).agg(F.min(rank).alias("theirs"))
     steps = F.split("dir", "/")

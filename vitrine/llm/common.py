@@ -22,12 +22,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_row(df: DataFrame) -> DataFrame:
-    """Number the rows of a table scan, so that rows with equal ids stay apart.
+    """Number the rows, so that rows with equal ids stay apart, and write them once with their numbers.
 
-    The number depends on the row's place in its file split only: every scan
-    of the same table gives the same numbers. ``df`` must be a plain scan.
+    How a table is cut into splits depends on the cores present at that moment,
+    so numbers made anew in each scan could differ. Every reader of the result
+    sees the stored ones. Pass only the columns that are needed.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
 def remainder(key: str, divisor: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, exact, language, main_text, mixing, quality, rules, simhash, warc
-from vitrine.llm.common import ROW, remainder, stored, with_row
+from vitrine.llm.common import remainder, stored, with_row
 from vitrine.session import scratch_dir
 
 
@@ -28,15 +28,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for every document's text. The lower half of the id range is the history."""
-    docs = with_row(_table(spark, data_dir, "documents"))
+    docs = with_row(_table(spark, data_dir, "documents").select("doc_id", exact.text_digest().alias("digest")))
     middle = docs.agg(((F.min("doc_id") + F.max("doc_id")) / 2).alias("middle")).first().middle
-    found = exact.deduplicate(docs.select("doc_id", ROW, exact.text_digest().alias("digest")), F.col("doc_id") <= F.lit(middle))
+    found = exact.deduplicate(docs, F.col("doc_id") <= F.lit(middle))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mix of the sources, with small sources lifted."""
-    docs = with_row(_table(spark, data_dir, "documents")).select("doc_id", "source", ROW)
+    docs = with_row(_table(spark, data_dir, "documents").select("doc_id", "source"))
     return mixing.interleave(docs).select("doc_id", "_place.*")
 
 
@@ -61,7 +61,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to compressed WARC archives, then list the records read back from them."""
     root = scratch_dir(spark, "archives")
-    manifest = warc.write_archives(warc.plan_records(with_row(_table(spark, data_dir, "pages"))), root)
+    manifest = warc.write_archives(warc.plan_records(with_row(_table(spark, data_dir, "pages").select("page_id", "url", "html"))), root)
     records = warc.read_archives(manifest, root, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

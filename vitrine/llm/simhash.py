@@ -27,6 +27,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 BUCKET_VARIANTS = 1 << 19
+MOST_VARIANTS = 1 << 21  # a bucket with more is split by SPLIT_BITS further bits
+SPLIT_BITS = 8
 PIECE = 1 << 16  # shingles hashed at a time, whatever the length of a text
 
 
@@ -114,6 +116,9 @@ def ball_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     variant are joined by a chain, and links within a bucket are cut to a
     spanning forest, so a group of k gives about k links for each bucket it
     reaches, not k squared. Both leave the components as they are.
+
+    Buckets that hold too many variants are split by further bits, up to all
+    64: then a bucket is one variant, which few fingerprints have.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: two balls of one radius cover an even distance")
@@ -126,32 +131,57 @@ def ball_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         "fp", F.shiftrightunsigned("fp", 64 - lead).bitwiseXOR(F.col("mask")).alias("bucket")
     )
 
+    links = None
+    while True:
+        used = F.bit_count(F.shiftrightunsigned("fp", 64 - lead).bitwiseXOR(F.col("bucket")))
+        held = F.element_at(F.array(*(F.lit(len(flips(64 - lead, radius - n))) for n in range(radius + 1))), used + 1)
+        full = stored(sent.groupBy("bucket").agg(F.sum(held).alias("n")).where(F.col("n") > MOST_VARIANTS).select("bucket"), "full-buckets")
+        last = lead == 64 or full.isEmpty()
+        here = (sent if last else sent.join(full, "bucket", "left_anti")).groupBy("bucket")
+        found = here.applyInPandas(_meeting(lead, radius, max_bits), "a bigint, b bigint")
+        links = found if links is None else links.union(found)
+        if last:
+            return links.distinct()
+        more = min(SPLIT_BITS, 64 - lead)
+        masks = F.explode(F.array(*(F.lit(mask) for mask in flips(more, radius))))
+        split = sent.join(full, "bucket", "left_semi").select("fp", "bucket", used.alias("used"), masks.alias("mask"))
+        lead += more
+        next_bits = F.shiftrightunsigned("fp", 64 - lead).bitwiseAND(F.lit((1 << more) - 1)).bitwiseXOR(F.col("mask"))
+        split = split.where(F.col("used") + F.bit_count("mask") <= radius)
+        sent = stored(split.select("fp", F.shiftleft("bucket", more).bitwiseOR(next_bits).alias("bucket")), "split-buckets")
+
+
+def _meeting(lead: int, radius: int, max_bits: int):
+    """Function of a bucket of ``lead`` leading bits and its fingerprints to their links."""
+
     def meet(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         values = rows["fp"].to_numpy("int64").view(np.uint64)
-        links = np.array(_forest(_linked(values, int(key[0]), lead, radius, max_bits)), np.uint64).reshape(-1, 2)
+        links = np.array(_forest(_linked(values, int(key[0]) % (1 << 64), lead, radius, max_bits)), np.uint64).reshape(-1, 2)
         return pd.DataFrame(links.view(np.int64), columns=["a", "b"])
 
-    return sent.groupBy("bucket").applyInPandas(meet, "a bigint, b bigint").distinct()
+    return meet
 
 
-def components(links: DataFrame, max_steps: int = 100) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """Smallest value reachable from each value in links (a, b): columns fp and root.
 
-    Each step points every value to the smallest label among its neighbours
-    and itself, then to that label's own label, which halves long chains.
+    Labels form trees. In each round every value, and the root it points to,
+    take the smallest label next to the value, and every value also its
+    label's own label. So whole trees join and their depth halves: even a long
+    chain settles in a logarithmic number of rounds. They go on until no label changes.
     """
     edges = stored(links.union(links.select("b", "a")).toDF("fp", "other"), "links")
-    label = edges.groupBy("fp").agg(F.least(F.min("other"), F.col("fp")).alias("root"))
-    for _ in range(max_steps):
-        label = materialize(label)
+    label = materialize(edges.groupBy("fp").agg(F.least(F.min("other"), F.col("fp")).alias("root")))
+    while True:
         near = edges.join(label.select(F.col("fp").alias("other"), "root"), "other").groupBy("fp").agg(F.min("root").alias("near"))
         hop = label.select(F.col("fp").alias("root"), F.col("root").alias("up"))
-        moved = label.join(near, "fp").join(hop, "root")
-        step = materialize(moved.select("fp", "root", F.least("near", "up").alias("next")))
+        seen = label.join(near, "fp").join(hop, "root").select("fp", "root", F.least("near", "up").alias("least"))
+        takers = F.explode(F.array("fp", "root")).alias("fp")
+        step = seen.select(takers, F.least("root", "least").alias("next")).groupBy("fp").agg(F.min("next").alias("next"))
+        step = materialize(label.join(step, "fp").select("fp", "root", "next"))
         if step.where("next < root").isEmpty():
             return label
-        label = step.select("fp", F.least("root", "next").alias("root"))
-    raise RuntimeError("the components did not settle")
+        label = step.select("fp", F.col("next").alias("root"))
 
 
 def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

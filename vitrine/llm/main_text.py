@@ -35,11 +35,20 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: [text, length], the length without link text."""
+    """Collects ``found``: (text, length, element beside, paragraphs' parent), the length without link text.
+
+    A class may also name a wrapper of the whole page. So what stands in an
+    element that looks beside the text is kept until the page has ended.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int]] = []
+        self.found: list[tuple[str, int, int, int]] = []
+        self.beside = [(0, 0)]  # (enclosing one, depth) of each element that looks beside the text; the first is the page
+        self.within = 0  # the innermost of them that is open
+        self.texts: list[tuple[str, int]] = []  # main and article elements, with the element beside that encloses each
+        self.ids: list[int] = []  # a number for each open element
+        self.count = self.parent = 0
         self.text: list[str] = []
         self.length = 0
         self.open: list[str] = []
@@ -47,7 +56,7 @@ class PageLines(HTMLParser):
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.length))
+            self.found.append((line, self.length, self.within, self.parent))
         self.text, self.length = [], 0
 
     def in_article(self) -> bool:
@@ -59,32 +68,86 @@ class PageLines(HTMLParser):
         if tag in ("html", "body", "main") or tag == "article" and "article" not in self.open:
             return False
         named = dict(attrs)
-        if "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", ""):
+        if self.is_hidden(named):
             return True
         words = WORD.findall(" ".join(named.get(name) or "" for name in ("class", "id", "role")))
         return any(w.lower() in BESIDE for w in words)
 
+    @staticmethod
+    def is_hidden(named: dict[str, str | None]) -> bool:
+        return "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
+
+    def around(self, element: int) -> list[int]:
+        """The element beside the text and those that enclose it."""
+        out = []
+        while element:
+            out.append(element)
+            element = self.beside[element][0]
+        return out
+
+    def lines(self) -> list[tuple[str, int]]:
+        """Text and length of each line of the page, without the elements beside the text.
+
+        An element stays if it wraps the page's main or article (of several,
+        those inside the fewest such elements), or, on a page without either,
+        more than half of the text.
+        """
+        wrappers = set()
+        for tag in ("main", "article"):
+            chains = [self.around(element) for name, element in self.texts if name == tag]
+            wrappers.update(e for chain in chains if len(chain) == min(map(len, chains)) for e in chain)
+        if not self.texts:
+            sizes = [0] * len(self.beside)
+            for _, length, element, _ in self.found:
+                for e in self.around(element):
+                    sizes[e] += length
+            whole = sum(length for _, length, _, _ in self.found)
+            wrappers.update(e for e, size in enumerate(sizes) if 2 * size > whole)
+        out, gap, last = [], False, 0
+        for text, length, element, parent in self.found:
+            if not text:
+                gap = gap or element not in wrappers
+            elif wrappers.issuperset(self.around(element)):
+                if gap and not (parent and parent == last):  # an advert between paragraphs of one parent does not end the text
+                    out += [("", 0)] * WINDOW
+                out.append((text, length))
+                gap, last = False, parent
+        return out
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self.dropped_at and (tag in BLOCKS or tag in DROPPED):
             self.end_line()
+            self.parent = next((i for t, i in zip(self.open[::-1], self.ids[::-1], strict=True) if t != "p"), -1) if tag == "p" else 0
         if tag in VOID:
             return
         if not self.dropped_at and self.is_beside(tag, attrs):
             self.end_line()
-            self.dropped_at = len(self.open) + 1
+            gap = 0
+            if tag in DROPPED or tag == "header" or self.is_hidden(dict(attrs)):
+                self.dropped_at = len(self.open) + 1
+            else:
+                self.beside.append((self.within, len(self.open) + 1))
+                gap = self.within = len(self.beside) - 1
             if not self.in_article():  # inside an article, an advert does not end the text
-                self.lines += [("", 0)] * WINDOW
+                self.found.append(("", 0, gap, 0))
+        if not self.dropped_at and tag in ("main", "article"):
+            self.texts.append((tag, self.within))
+        self.count += 1
         self.open.append(tag)
+        self.ids.append(self.count)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in self.open:
             return
-        while self.open.pop() != tag:
-            pass
-        if len(self.open) < self.dropped_at:
-            self.dropped_at = 0
-        if not self.dropped_at and tag in BLOCKS:
+        depth = len(self.open) - 1 - self.open[::-1].index(tag)
+        if not self.dropped_at and (tag in BLOCKS or depth < self.beside[self.within][1]):
             self.end_line()
+            self.parent = 0
+        del self.open[depth:], self.ids[depth:]
+        if depth < self.dropped_at:
+            self.dropped_at = 0
+        while self.within and depth < self.beside[self.within][1]:
+            self.within = self.beside[self.within][0]
 
     def handle_data(self, data: str) -> None:
         if not self.dropped_at:
@@ -113,9 +176,10 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    found = stretches([length for _, length in page.lines])
+    lines = page.lines()
+    found = stretches([length for _, length in lines])
     least = min(SURGE_CHARS, max((peak for *_, peak in found), default=0))
-    return " ".join(text for start, end, peak in found if peak >= least for text, _ in page.lines[start:end] if text)
+    return " ".join(text for start, end, peak in found if peak >= least for text, _ in lines[start:end] if text)
 
 
 def main_text_udf():

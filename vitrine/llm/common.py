@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.session import scratch_dir
 
 ROW = "_row"
+PIECE = 1 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -34,3 +37,13 @@ def with_row(df: DataFrame) -> DataFrame:
 def remainder(key: str, divisor: int) -> Column:
     """CRC-32 of a key's text, modulo ``divisor``: the fold of a row in held-out splits."""
     return F.crc32(F.col(key).cast("string")) % divisor
+
+
+def pieces(data: bytes, size: int = PIECE) -> Iterator[bytes]:
+    """Cut a text before spaces, so that pieces of little more than ``size`` bytes can be split into words one by one."""
+    start = 0
+    while start < len(data):
+        stop = data.find(b" ", start + size)
+        stop = len(data) if stop < 0 else stop
+        yield data[start:stop]
+        start = stop

@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, exact, language, main_text, mixing, quality, rules, simhash, warc
+from vitrine.llm import bpe, exact, language, main_text, mixing, phrases, quality, rules, search, simhash, token_counts, warc
 from vitrine.llm.common import remainder, stored, with_row
 from vitrine.session import scratch_dir
 
+MODEL_WINDOW = 2048
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -91,3 +93,24 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text_udf()("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's window of 2048 tokens.
+
+    ``vocabulary_file`` is a tokenizer.json file on the driver; by default word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    vocabulary = Path(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text("utf-8")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    counted = _table(spark, data_dir, "documents").select("doc_id", size.alias("n_bytes"), token_counts.token_count_udf(vocabulary)("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MODEL_WINDOW)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language in the documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

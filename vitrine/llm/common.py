@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.session import scratch_dir
 
 ROW = "_row"
+PLACE = ["_file", "_line"]
 PIECE = 1 << 20
 
 
@@ -34,6 +36,19 @@ def with_row(df: DataFrame) -> DataFrame:
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """Add where each row stands in the file it was read from, the same in every scan however the files are split.
+
+    So rows can be found again without writing their texts. Rows that don't
+    come straight from files are written first.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = stored(df, "rows")
+    return df.withColumns({PLACE[0]: F.xxhash64("_metadata.file_path"), PLACE[1]: F.col("_metadata.row_index")})
+
+
 def remainder(key: str, divisor: int) -> Column:
     """CRC-32 of a key's text, modulo ``divisor``: the fold of a row in held-out splits."""
     return F.crc32(F.col(key).cast("string")) % divisor

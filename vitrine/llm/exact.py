@@ -154,3 +154,9 @@ def deduplicate(rows: DataFrame, is_history: Column) -> DataFrame:
         F.col("copies").alias("group_size"),
         (F.col(ROW) == F.col("row")).alias("kept"),
     )
+
+
+def lower_half(rows: DataFrame) -> Column:
+    """Whether a row's doc_id lies in the lower half of the range of ids."""
+    middle = rows.agg((F.min("doc_id") / 2 + F.max("doc_id") / 2).alias("middle")).first().middle
+    return F.col("doc_id") <= F.lit(middle)

@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.common import stored
+
 DIMENSIONS = 1024
 SAMPLE_ROWS = 2000  # texts per language, in expectation, that a prototype is built from
-MOST_LANGUAGES = 1000  # languages with prototypes: those with the most texts
 UNKNOWN = "und"
 PIECE = 1 << 20  # letters handled at a time, whatever the length of a text
 NGRAMS = 4096  # distinct trigrams whose vectors are held at a time
@@ -89,15 +90,13 @@ def fit_prototypes(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[
     """Prototype of each language in ``labelled`` (key, text, lang), rows without a language left out.
 
     A language with more than ``sample_rows`` rows is represented by a sample
-    of about that many, chosen by a hash of the key; whole texts are used. At
-    most ``MOST_LANGUAGES`` languages are learned, so their shares can be
-    broadcast. The driver receives one vector per language and task of the sample.
+    of about that many, chosen by a hash of the key; whole texts are used. The driver receives one vector per language and task of the sample.
     """
     known = labelled.where(F.col("lang").isNotNull()).select("key", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(float(sample_rows)) / F.count(F.lit(1))).alias("share"))
-    share = share.orderBy("share", "lang").limit(MOST_LANGUAGES)
+    share = stored(share, "language-shares")  # of known size, so few languages are broadcast and texts not shuffled
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = known.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}

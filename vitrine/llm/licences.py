@@ -20,7 +20,7 @@ LEAST_COSINE = 0.6
 LEAST_FULL_COSINE = 0.9  # full texts of different licences share much of their wording: MPL 1.1 and 2.0 have 0.89
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice|unlicense)([._-].*)?$"
 LICENCE_WORDS = r"(?i)licen[cs]e|spdx|copyright|warranty|permission is hereby|redistribut|public domain"
-COMMENT_HEADER = r"\\A\\s*((?:[ \\t]*(?:#|//|/?\\*|--|;|%)[^\\n]*(?:\\n|\\z))+)"
+COMMENT_LINE = r"^[ \t]*(#|//|/?\*|--|;|%)"
 
 #: Full licence texts, each in a file named by its SPDX identifier.
 FULL_TEXTS = Path(__file__).with_name("licence_texts")
@@ -117,7 +117,10 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None) -> DataF
     )
     speaking = rows.where(F.col("text").rlike(LICENCE_WORDS))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(LICENCE_WORDS))
-    header = F.array(F.expr(f"regexp_extract(text, '{COMMENT_HEADER}', 1)"), F.when(F.col("is_licence"), F.col("text")))
+    first = F.split(F.regexp_replace("text", r"\A\s+(?=\S)", ""), "\n")  # the header: comment lines before any other line
+    others = F.array_position(F.transform(first, lambda line: line.rlike(COMMENT_LINE)), False)
+    top = F.array_join(F.slice(first, 1, F.when(others > 0, others - 1).otherwise(F.size(first)).cast("int")), "\n")
+    header = F.array(top, F.when(F.col("is_licence"), F.col("text")))
     said = F.concat(F.transform(lines, lambda t: F.struct(t.alias("text"), F.lit(False).alias("whole"))),
                     F.transform(header, lambda t: F.struct(t.alias("text"), F.lit(True).alias("whole"))))
     notices = speaking.select(ROW, "dir", "is_licence", F.explode(said).alias("said")).select(ROW, "dir", "is_licence", "said.*").where("text <> ''")

@@ -31,8 +31,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for every document's text. The lower half of the id range is the history."""
     docs = with_row(_table(spark, data_dir, "documents").select("doc_id", exact.text_digest().alias("digest")))
-    middle = docs.agg(((F.min("doc_id") + F.max("doc_id")) / 2).alias("middle")).first().middle
-    found = exact.deduplicate(docs, F.col("doc_id") <= F.lit(middle))
+    found = exact.deduplicate(docs, exact.lower_half(docs))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.common import stored
+
 BUCKETS = 10_000
-TARGET_ROWS = 5000  # trusted documents that the target frequencies are taken from, at most
 TRUST = 0.1  # share of corpus frequencies mixed into the target's, so that an unseen n-gram has a finite ratio
 THRESHOLD = -0.25
 LEAST_WORDS = 10
@@ -63,20 +64,19 @@ def ngram_buckets(text: str = "text", buckets: int = BUCKETS) -> Column:
         rf"""transform(array(transform(
                regexp_extract_all(coalesce(`{text}`, ''), '[\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}\\s]+', 0), t -> xxhash64(t))), h ->
              concat(transform(h, x -> cast(pmod(x, {buckets}) as int)),
-                    transform(h, (x, i) -> cast(pmod(xxhash64(x, get(h, i + 1)), {buckets}) as int))))[0]"""
+                    transform(slice(h, 2, size(h)), (x, i) -> cast(pmod(xxhash64(h[i], x), {buckets}) as int))))[0]"""
     )
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, target_rows: int = TARGET_ROWS) -> list[float]:
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """log(target frequency / corpus frequency) of each bucket, to four places.
 
-    Corpus frequencies count every document in ``docs`` (doc_id, text). The
-    target counts those whose doc_id is in ``trusted``, at most
-    ``target_rows`` ids chosen by hash, so that they can be broadcast. With no
-    trusted document all ratios are 0.
+    Corpus frequencies count every document in ``docs`` (doc_id, text), the
+    target's all those whose doc_id is in ``trusted``. With no trusted document
+    all ratios are 0.
     """
-    ids = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows)
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
+    ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("target", F.lit(1))
+    marked = docs.select("doc_id", "text").join(stored(ids, "trusted-documents"), "doc_id", "left")
     counts = marked.select("target", F.explode(ngram_buckets(buckets=buckets)).alias("bucket")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.count("target").alias("target")
     )

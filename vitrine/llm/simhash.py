@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import stored
-from vitrine.session import materialize
+from vitrine.operators.graph import components
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -162,28 +162,6 @@ def _meeting(lead: int, radius: int, max_bits: int):
     return meet
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Smallest value reachable from each value in links (a, b): columns fp and root.
-
-    Labels form trees. In each round every value, and the root it points to,
-    take the smallest label next to the value, and every value also its
-    label's own label. So whole trees join and their depth halves: even a long
-    chain settles in a logarithmic number of rounds. They go on until no label changes.
-    """
-    edges = stored(links.union(links.select("b", "a")).toDF("fp", "other"), "links")
-    label = materialize(edges.groupBy("fp").agg(F.least(F.min("other"), F.col("fp")).alias("root")))
-    while True:
-        near = edges.join(label.select(F.col("fp").alias("other"), "root"), "other").groupBy("fp").agg(F.min("root").alias("near"))
-        hop = label.select(F.col("fp").alias("root"), F.col("root").alias("up"))
-        seen = label.join(near, "fp").join(hop, "root").select("fp", "root", F.least("near", "up").alias("least"))
-        takers = F.explode(F.array("fp", "root")).alias("fp")
-        step = seen.select(takers, F.least("root", "least").alias("next")).groupBy("fp").agg(F.min("next").alias("next"))
-        step = materialize(label.join(step, "fp").select("fp", "root", "next"))
-        if step.where("next < root").isEmpty():
-            return label
-        label = step.select("fp", F.col("next").alias("root"))
-
-
 def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Add ``class`` to every row of ``rows`` (with a fingerprint ``fp``): equal for connected fingerprints.
 
@@ -194,5 +172,5 @@ def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     distinct = stored(rows.select("fp").distinct(), "fingerprints")
     roots = stored(components(ball_links(distinct, max_bits)), "classes")
-    roots = roots.withColumnRenamed("root", "_root")
+    roots = roots.withColumnsRenamed({"node": "fp", "root": "_root"})
     return rows.join(roots, "fp", "left").withColumn("class", F.coalesce("_root", "fp")).drop("_root")

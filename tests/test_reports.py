@@ -365,3 +365,13 @@ def test_earliest_view_lookup_randomized(spark):
     for i, c, p, t in sales:
         cand = [x for cc, pp, x in views if cc == c and pp == p and t - dt.timedelta(days=7) <= x <= t]
         assert got[i] == (min(cand) if cand else None)
+
+
+def test_a_long_chain_of_customers_is_one_person(spark):
+    from vitrine.operators.graph import identity_components
+
+    order = [f"CUST+{(i * 1237) % 3001:05}" for i in range(3001)]  # every customer once, far from sorted
+    views = [(f"s{i}", c) for i, pair in enumerate(zip(order, order[1:], strict=False)) for c in pair] + [("lone", None)]
+    found = rows(identity_components(spark.createDataFrame(views, "session_id string, customer_id string")))
+    assert len(found) == 3001 + 3000
+    assert {(r["person_id"], r["customers"]) for r in found} == {("CUST+00000", 3001)}

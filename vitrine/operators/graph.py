@@ -1,7 +1,7 @@
 """Graph operators on browsing data: identity components and co-view centrality.
 
 Both are iterative DataFrame plans (join + aggregate per step). The state
-carried between steps is one row per node; lineage is cut every few steps
+carried between steps is one row per node; lineage is cut every step or few steps
 with a reliable ``checkpoint()`` into the session's checkpoint folder, so a
 lost executor recomputes at most a few steps and plans stay small.
 """
@@ -11,71 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import shared_root
+from vitrine.session import materialize
 
-CHECKPOINT_EVERY = 4
 
+def components(links: DataFrame) -> DataFrame:
+    """Smallest value reachable from each value in links (a, b): columns node and root.
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    if step % CHECKPOINT_EVERY == 0:
-        shared_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+    Labels form trees. In each round every node, and the root it points to,
+    take the smallest label next to the node, and every node also its label's
+    own label. So whole trees join and their depth halves: even a long chain
+    settles in a logarithmic number of rounds. They go on until no label changes.
+    """
+    edges = materialize(links.union(links.select("b", "a")).toDF("node", "other"))
+    label = materialize(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")))
+    while True:
+        near = edges.join(label.select(F.col("node").alias("other"), "root"), "other").groupBy("node").agg(F.min("root").alias("near"))
+        hop = label.select(F.col("node").alias("root"), F.col("root").alias("up"))
+        seen = label.join(near, "node").join(hop, "root").select("node", "root", F.least("near", "up").alias("least"))
+        takers = F.explode(F.array("node", "root")).alias("node")
+        step = seen.select(takers, F.least("root", "least").alias("next")).groupBy("node").agg(F.min("next").alias("next"))
+        step = materialize(label.join(step, "node").select("node", "root", "next"))
+        if step.where("next < root").isEmpty():
+            return label
+        label = step.select("node", F.col("next").alias("root"))
 
 
-def identity_components(views: DataFrame, max_steps: int = 200) -> DataFrame:
+def identity_components(views: DataFrame) -> DataFrame:
     """Connect sessions and customers that share views; one person per component.
 
-    Labels spread from customers to sessions and back (min label wins); each
-    step also jumps every label to its own label's label, which halves the
-    remaining distance, so long chains converge in logarithmically many steps.
     Output: node_type, node_id, person_id (smallest customer_id in the
     component) and customers (customers in the component). Sessions whose
     component holds no customer give no row.
     """
-    links = (
-        views.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
-        .select("session_id", "customer_id")
-        .distinct()
-    )
-    links = _cut(links, 0)
-    label = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for step in range(1, max_steps + 1):
-        by_session = links.join(label, "customer_id").groupBy("session_id").agg(F.min("label").alias("label"))
-        spread = links.join(by_session, "session_id").groupBy("customer_id").agg(F.min("label").alias("label"))
-        hop = spread.alias("h").join(
-            spread.select(F.col("customer_id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        )
-        jumped = hop.select("customer_id", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"))
-        jumped = _cut(jumped, step)
-        changed = jumped.join(label.withColumnRenamed("label", "old"), "customer_id").where(
-            F.col("label") != F.col("old")
-        )
-        label = jumped
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("customers"))
-    customers = label.join(sizes, "label").select(
-        F.lit("customer").alias("node_type"),
-        F.col("customer_id").alias("node_id"),
-        F.col("label").alias("person_id"),
+    known = views.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
+    # Marked by kind, customers sort before sessions, so the smallest node of a component is a customer.
+    links = known.select(F.concat(F.lit("s"), "session_id").alias("a"), F.concat(F.lit("c"), "customer_id").alias("b")).distinct()
+    found = components(links)
+    is_customer = F.col("node").startswith("c")
+    sizes = found.where(is_customer).groupBy("root").agg(F.count(F.lit(1)).alias("customers"))
+    return found.join(sizes, "root").select(
+        F.when(is_customer, "customer").otherwise("session").alias("node_type"),
+        F.expr("substring(node, 2)").alias("node_id"),
+        F.expr("substring(root, 2)").alias("person_id"),
         "customers",
     )
-    sessions = (
-        links.join(label, "customer_id")
-        .groupBy("session_id")
-        .agg(F.min("label").alias("label"))
-        .join(sizes, "label")
-        .select(
-            F.lit("session").alias("node_type"),
-            F.col("session_id").alias("node_id"),
-            F.col("label").alias("person_id"),
-            "customers",
-        )
-    )
-    return customers.unionByName(sessions)
 
 
 def coview_rank(
@@ -96,8 +75,8 @@ def coview_rank(
     )
     out = edges.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
     links = edges.join(out.select("src", "w_total"), "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
-    links = _cut(links, 0)
-    nodes = _cut(out.select(F.col("src").alias("node"), "degree", "w_total"), 0)
+    links = materialize(links)
+    nodes = materialize(out.select(F.col("src").alias("node"), "degree", "w_total"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("product_name"), F.lit(0.0).alias("rank"), "degree")
@@ -121,8 +100,7 @@ def coview_rank(
         if step % check_every == 0:
             # Compare with the previous checkpoint, not the previous step, so the
             # check reads two stored vectors instead of recomputing steps.
-            shared_root(new.sparkSession)
-            rank = new.checkpoint(eager=True)
+            rank = materialize(new)
             moved = rank.join(settled.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]

@@ -141,7 +141,7 @@ def update_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-viewed products from a fixed-size summary kept across micro-batches."""
     store = new_store(spark, "heavy")
-    summary = HeavyHitters(spark, store.side_path("heavy_hitters"))
+    summary = HeavyHitters(store)
     query = start_heavy_hitter_job(record_stream(spark, data_dir), summary, store.checkpoint("heavy_hitters"), "availableNow")
     jobs.run_to_end(query)
     return summary.report()

@@ -16,7 +16,8 @@ overwrite commit, so earlier versions stay readable.
 A stream always writes to the table's own folder. A batch rebuild of
 ``sales_realtime`` is kept beside it: readers take the rebuilt windows and the
 streamed windows that end after them. A table with one row per key
-(``upsert``) is kept as a full copy plus the rows changed since.
+(``upsert``) is small beside the events, so each micro-batch replaces it. Of the
+copies that a stream has made, only the newest ``KEPT_COPIES`` stay.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ REBUILT_WINDOWS = "sales_realtime_rebuilt"
 
 # Keyed tables: key columns, and the order in which the greatest row of a key is its current one.
 KEYED_TABLES = {"stock_levels": (["platform", "product_name", "warehouse"], ["updated_at", "event_id", "stock_quantity"])}
-FOLD_EVERY = 100  # micro-batches between two full copies of a keyed table
+KEPT_COPIES = 10  # a reader that started on an older copy can finish while newer ones are written
 
 
 class TableStore:
@@ -83,6 +84,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._copies: dict[str, list[str]] = {}  # generations that this store has written for its streams
 
     # paths -------------------------------------------------------------------
     def _known(self, name: str) -> str:
@@ -140,8 +142,6 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Current snapshot of a table; empty with its schema when not yet written."""
         schema = TABLE_SCHEMAS[self._known(name)]
-        if name in KEYED_TABLES:
-            return self._current_rows(name).select(*schema.fieldNames())
         if self.is_written(name):
             rows = self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
         else:
@@ -152,23 +152,6 @@ class TableStore:
             rows = rebuilt.unionByName(rows.where(last.isNull() | (F.col("window_end") > last)))
         return rows
 
-    def _current_rows(self, name: str) -> DataFrame:
-        """The current row of each key, with the columns that decide between updates."""
-        keys, order = KEYED_TABLES[name]
-        types = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
-        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in dict.fromkeys([*types, *order])])
-        schema = schema.add("batch_id", T.LongType())
-        rows, changes, folded = self.spark.createDataFrame([], schema), self.side_path(f"{name}_changes"), None
-        if self.is_written(name):
-            rows = self.spark.read.format(self.fmt).schema(schema).load(self.path(name))
-            folded = rows.agg(F.max("batch_id")).first()[0]
-        if self.exists(changes):
-            since = self.spark.read.format(self.fmt).schema(schema).load(changes)
-            rows = rows.unionByName(since if folded is None else since.where(F.col("batch_id") > folded))
-        columns = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-        latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("latest")
-        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
-
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it stood after commit ``version`` (Delta time travel).
 
@@ -225,6 +208,19 @@ class TableStore:
         """Write a new generation of a job-owned table and commit it."""
         return self._replace_at(self.side_path(name), df, partition_by)
 
+    def replace_copy(self, df: DataFrame, base: str) -> None:
+        """Replace a table once more in a stream, and remove the copies that it wrote long before."""
+        path = self._replace_at(base, df)
+        if path == base:  # Delta keeps and cleans up its own versions
+            return
+        copies = self._copies.setdefault(base, [])
+        copies.append(path.removeprefix(f"{base}/"))
+        for old in copies[:-KEPT_COPIES]:
+            for name in (f"{COMMIT_PREFIX}{old}", old):
+                fs, hpath = self._fs(f"{base}/{name}")
+                fs.delete(hpath, True)
+        del copies[:-KEPT_COPIES]
+
     # writes ------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's new generation, then commit it."""
@@ -235,15 +231,18 @@ class TableStore:
         writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.format(self.fmt).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").save(self.side_path(name))
 
-    def upsert(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        """Merge a micro-batch's rows, at most one per key, into a keyed table.
+    def upsert(self, rows: DataFrame, name: str) -> None:
+        """Merge rows into a keyed table: of the rows of a key, the greatest in the table's order stays.
 
-        Only these rows are written. Every ``FOLD_EVERY`` batches a full copy
-        is written too, so that reads stay cheap. A replayed batch changes nothing.
+        Rows merged before change nothing, so a micro-batch can be replayed.
         """
-        self.replace_batch(rows, f"{name}_changes", batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            self.replace(self._current_rows(name).withColumn("batch_id", F.lit(batch_id).cast("bigint")), name)
+        keys, order = KEYED_TABLES[name]
+        if self.is_written(name):
+            held = self.spark.read.format(self.fmt).schema(rows.schema).load(self.path(name))
+            rows = rows.unionByName(held)
+        latest = F.max_by(F.struct(*(c for c in rows.columns if c not in keys)), F.struct(*order)).alias("latest")
+        merged = rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+        self.replace_copy(merged, self.base(name))
 
     def _replace_at(self, base: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         if self.fmt == "delta":

@@ -11,6 +11,10 @@ physical sources give the same record columns:
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +49,16 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "event_log") ->
     return read_table_file(spark, data_dir, name).select(*RECORD_COLUMNS)
 
 
+def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number the lines of each block (file, start) in the order they are read."""
+    read: Counter = Counter()
+    for batch in batches:
+        blocks = batch.groupby(["file", "start"], sort=False)
+        before = [read[block] for block in zip(batch["file"], batch["start"], strict=True)]
+        yield batch.assign(line=blocks.cumcount() + before)
+        read.update(blocks.size().to_dict())
+
+
 def read_record_stream(
     spark: SparkSession,
     location: str,
@@ -61,8 +75,8 @@ def read_record_stream(
     part files or a single file) for ``parquet``, a folder of JSON-line files
     for ``json``, and ``bootstrap.servers/topic`` for ``kafka``. Extra ``options`` pass through
     to the reader (for example ``kafka.security.protocol``). A topic record's id
-    joins its partition and offset; a JSON line's id is a hash of its file and
-    text, so equal lines of one file share it.
+    joins its partition and offset; a JSON line's id is a hash of its place in
+    its file, so equal lines stay apart.
     """
     if fmt == "kafka":
         servers, _, topic = location.partition("/")
@@ -81,9 +95,9 @@ def read_record_stream(
     for key, value in options.items():
         reader = reader.option(key, value)
     if fmt == "json":
-        raw = reader.text(location)
-        return raw.select(
-            F.xxhash64("_metadata.file_path", "value").alias("record_id"),
+        lines = reader.text(location).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+        return lines.mapInPandas(number_lines, "value string, file string, start bigint, line bigint").select(
+            F.xxhash64("file", "start", "line").alias("record_id"),
             F.lit(None).cast("string").alias("topic"),
             F.lit(None).cast("int").alias("topic_partition"),
             F.lit(None).cast("bigint").alias("topic_offset"),

@@ -14,15 +14,14 @@ so a replayed batch after a restart is merged into the same prior state.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.events import parse_events
 from vitrine.session import materialize
+from vitrine.sources.tables import TableStore
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -52,32 +51,16 @@ def merge_summary(summary: DataFrame, counts: DataFrame, capacity: int) -> DataF
 
 
 class HeavyHitters:
-    """A stored Misra-Gries summary under ``path`` (one generation folder per batch)."""
+    """A Misra-Gries summary kept as the job-owned table ``name``, replaced with every batch."""
 
-    def __init__(self, spark: SparkSession, path: str, capacity: int = 2000):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, store: TableStore, name: str = "heavy_hitters", capacity: int = 2000):
+        self.store = store
+        self.name = name
         self.capacity = capacity
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root
-
-    def _latest(self) -> str | None:
-        fs, root = self._fs()
-        if not fs.exists(root):
-            return None
-        names = sorted(str(s.getPath().getName()) for s in fs.listStatus(root))
-        done = [n[len("_committed-") :] for n in names if n.startswith("_committed-")]
-        return done[-1] if done else None
-
     def read_state(self) -> DataFrame:
         """Stored counters plus the running total (under a reserved key)."""
-        latest = self._latest()
-        if latest is None:
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/{latest}")
+        return self.store.read_side(self.name, SUMMARY_SCHEMA)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         state = self.read_state()
@@ -93,11 +76,7 @@ class HeavyHitters:
         out = merged.unionByName(total.select(F.lit(TOTAL_KEY).alias("product_name"), "count")).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
-        generation = f"gen-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(f"{self.path}/{generation}")
-        fs, _ = self._fs()
-        mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_committed-{generation}")
-        fs.create(mark, False).close()
+        self.store.replace_copy(out, self.store.side_path(self.name))
 
     def report(self, support: float = 0.0075) -> DataFrame:
         """Products whose estimate reaches ``support`` of all views, with their estimates."""

@@ -9,7 +9,7 @@ job, so a restart resumes offsets and state with no lost or repeated output.
   (append mode: a window is written once, when the watermark passes its end);
 * alerts: both alert rules in one stateless pass;
 * raw archive: every record, corrupt ones included, partitioned by event date;
-* stock levels: latest level per key, changed keys upserted per micro-batch;
+* stock levels: latest level per key, upserted per micro-batch;
 * daily sales: the days that new revenue windows fall in, rolled up again;
 * heavy hitters: most-viewed products in a fixed-size mergeable summary;
 * dashboard feed: one JSON message per new revenue row or alert.
@@ -115,14 +115,14 @@ def start_raw_archive_job(records: DataFrame, store: TableStore, trigger: str |
     return _start(writer, trigger, store.path("raw_events"))
 
 
-def upsert_stock_levels(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of stock updates into ``stock_levels``, writing the changed keys only.
+def upsert_stock_levels(store: TableStore, batch: DataFrame) -> None:
+    """Merge one micro-batch of stock updates into ``stock_levels``.
 
     A late update, older than the stored one, changes nothing. The files also
     keep the winning update's event_id, the tie-breaker for a later update
     with the same time; table reads leave it out.
     """
-    store.upsert(latest_levels(batch, with_event_id=True), "stock_levels", batch_id)
+    store.upsert(latest_levels(batch, with_event_id=True), "stock_levels")
 
 
 def start_stock_levels_job(records: DataFrame, store: TableStore, trigger: str | None = None) -> StreamingQuery:
@@ -130,7 +130,7 @@ def start_stock_levels_job(records: DataFrame, store: TableStore, trigger: str |
     updates = stock_updates(parse_events(records, fields=STOCK_FIELDS, keep=()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_stock_levels(store, batch, batch_id)
+        upsert_stock_levels(store, batch)
 
     writer = (
         updates.writeStream.foreachBatch(merge)
@@ -207,20 +207,23 @@ def start_sales_daily_job(store: TableStore, trigger: str | None = None, tz: str
     return _start(writer, trigger)
 
 
-def rebuild_sales_realtime(store: TableStore, watermark_minutes: int = 2) -> None:
+def rebuild_sales_realtime(store: TableStore, watermark_minutes: int = 2, tz: str = "UTC") -> None:
     """Recompute the closed windows of ``sales_realtime`` from ``raw_events`` and switch readers to them at once.
 
     Keeps the windows a stream would have closed: those ending at or before
     the latest valid-sale event time minus the watermark delay. No sale is
     dropped as late, so this also repairs windows a stream lost to lateness.
     The stream goes on in its own folder, from its own checkpoint; readers take
-    its windows from the end of the rebuilt ones on.
+    its windows from the end of the rebuilt ones on. If there are daily sales,
+    all days are rolled up again (in ``tz``), so no day of the old windows is left.
     """
     raw = store.read("raw_events")
     sales = raw.where(is_valid_sale() & F.col("event_time").isNotNull())
     closed_by = sales.agg(F.max("event_time")).scalar() - F.expr(f"INTERVAL {watermark_minutes} MINUTES")
     windows = windowed_revenue(sales).where(F.col("window_end") <= closed_by)
     store.replace_side(windows.select(*WINDOW_COLUMNS), REBUILT_WINDOWS)
+    if store.is_written("sales_daily"):
+        store.replace(daily_sales(store.read("sales_realtime"), tz), "sales_daily", ["sale_date"])
 
 
 def publish_events(messages: DataFrame, fmt: str, location: str, **options: str) -> None:

@@ -46,7 +46,7 @@ STARTERS = {
         records, store, trigger, slide="30 seconds", path=store.side_path("sales_sliding"), state_partitions=parts
     ),
     "heavy-hitters": lambda records, store, trigger, parts: start_heavy_hitter_job(
-        records, HeavyHitters(store.spark, store.side_path("heavy_hitters")), store.checkpoint("heavy_hitters"), trigger
+        records, HeavyHitters(store), store.checkpoint("heavy_hitters"), trigger
     ),
     "counts": _monitor(monitoring.event_count_stream, "event_counts"),
     "sessions": _monitor(monitoring.session_stream, "sessions"),
@@ -54,18 +54,15 @@ STARTERS = {
 }
 
 
-def wait_for(store: TableStore, queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    streams, running = store.spark.streams, queries
+def wait_for(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Only these queries count, not others that failed in the same session.
+    """
+    running = list(queries)
     try:
         while running:
-            for query in running:
-                if not query.isActive and query.exception() is not None:
-                    raise query.exception()
-            running = [q for q in running if q.isActive]
-            if running:
-                streams.awaitAnyTermination(10)
-                streams.resetTerminated()
+            running = [query for query in running if not query.awaitTermination(1)]  # raises the query's own error
     finally:
         for query in running:
             query.stop()
@@ -80,10 +77,10 @@ def refresh(
         return [STARTERS[name](records, store, trigger, state_partitions) for name in names]
 
     if trigger not in ("availableNow", "once"):
-        wait_for(store, start(FROM_TOPIC + FROM_TABLES))
+        wait_for(start(FROM_TOPIC + FROM_TABLES))
         return
-    wait_for(store, start(FROM_TOPIC))
-    wait_for(store, start(FROM_TABLES))
+    wait_for(start(FROM_TOPIC))
+    wait_for(start(FROM_TABLES))
 
 
 def contents(store: TableStore) -> DataFrame:

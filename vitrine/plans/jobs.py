@@ -21,6 +21,7 @@ from vitrine.sources.topic import read_record_stream, read_records
 from vitrine.streaming import jobs, lake
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
 from vitrine.streaming.maintenance import write_revenue_versions, write_sales_facts
+from vitrine.streaming.packing import pack_archive
 
 SALES_WATERMARK_MINUTES = 2
 
@@ -100,6 +101,17 @@ def raw_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_raw_archive(spark, data_dir, new_store(spark, "raw")).read("raw_events")
 
 
+def archive_compaction_job(spark: SparkSession, data_dir: str, appends: int = 8) -> DataFrame:
+    """Records and data files of each event date before and after packing an archive that grew in many appends."""
+    store = new_store(spark, "packing")
+    arrived = store.side_path("arrived")
+    records = read_records(spark, data_dir).repartitionByRange(appends, "broker_ts", "record_id")
+    records.write.parquet(f"{arrived}/event_log.parquet")
+    stream = read_record_stream(spark, arrived, "parquet", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_raw_archive_job(stream, store, trigger="availableNow"))
+    return pack_archive(store)
+
+
 def raw_events_date_range(spark: SparkSession, data_dir: str, start: str = "2025-06-10", end: str = "2025-06-12") -> DataFrame:
     """Archive rows of event dates in [start, end]; only those date partitions are read."""
     store = run_raw_archive(spark, data_dir, new_store(spark, "raw"))

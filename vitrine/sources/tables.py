@@ -14,7 +14,7 @@ and nothing is renamed or deleted in place. On Delta, a replacement is one
 overwrite commit, so earlier versions stay readable.
 
 A stream always writes to the table's own folder. A batch rebuild of
-``sales_realtime`` is kept beside it: readers take the rebuilt windows and the
+``sales_realtime`` is kept beside it, and so are packed files of ``raw_events``: readers take the rebuilt windows and the
 streamed windows that end after them. A table with one row per key
 (``upsert``) is small beside the events, so each micro-batch replaces it. Of the
 copies that a stream has made, only the newest ``KEPT_COPIES`` stay.
@@ -24,8 +24,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +72,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 COMMIT_PREFIX = "_committed-"
 REBUILT_WINDOWS = "sales_realtime_rebuilt"
+PACKED_EVENTS = "raw_events_packed"
+PACKED_DATES = "raw_events_packed_dates"
+PACKED_DATES_SCHEMA = "event_date date, run bigint, upto bigint"
 
 # Keyed tables: key columns, and the order in which the greatest row of a key is its current one.
 KEYED_TABLES = {"stock_levels": (["platform", "product_name", "warehouse"], ["updated_at", "event_id", "stock_quantity"])}
@@ -142,6 +146,9 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Current snapshot of a table; empty with its schema when not yet written."""
         schema = TABLE_SCHEMAS[self._known(name)]
+        if name == "raw_events" and self.side_current(PACKED_DATES):
+            packed, appended = self.archive_parts()
+            return packed.unionByName(appended)
         if self.is_written(name):
             rows = self.spark.read.format(self.fmt).schema(schema).load(self.path(name)).select(*schema.fieldNames())
         else:
@@ -152,6 +159,26 @@ class TableStore:
             rows = rebuilt.unionByName(rows.where(last.isNull() | (F.col("window_end") > last)))
         return rows
 
+    def archive_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The raw archive's packed rows, and those in files that its stream has appended since.
+
+        The stream's batches follow each other, so files are newer than those of
+        all batches before. Each event date is read from the last run that packed it.
+        """
+        schema = TABLE_SCHEMAS["raw_events"]
+        appended = self.spark.read.format(self.fmt).schema(schema).load(self.base("raw_events"))
+        dates = self.read_side(PACKED_DATES, PACKED_DATES_SCHEMA).collect()  # one row for each date
+        if not dates:
+            return self.spark.createDataFrame([], schema), appended
+        of_run: dict[int, Column] = {}
+        for row in dates:
+            of_run[row.run] = of_run.get(row.run, F.lit(False)) | F.col("event_date").eqNullSafe(F.lit(row.event_date))
+        current = reduce(Column.__or__, ((F.col("run") == run) & its_dates for run, its_dates in of_run.items()))
+        packed = self.spark.read.format(self.fmt).schema(T.StructType([*schema, T.StructField("run", T.LongType())]))
+        packed = packed.load(self.side_path(PACKED_EVENTS)).where(current).select(*schema.fieldNames())
+        newer = F.unix_millis("_metadata.file_modification_time") > max(row.upto for row in dates)
+        return packed, appended.where(newer).select(*schema.fieldNames())
+
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it stood after commit ``version`` (Delta time travel).
 

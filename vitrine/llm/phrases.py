@@ -59,12 +59,17 @@ class Shard:
     def index(self, number: int) -> pd.DataFrame:
         """One row with the transform, and one for each word with its interval."""
         text = np.concatenate(self.texts)
+        text = text[np.append(True, (text[1:] > 0) | (text[:-1] > 0))]  # one break is enough
+        by_count = np.argsort(-np.bincount(text)[1:], kind="stable") + 1  # frequent words get small ids, which pack well
+        renumber = np.zeros(len(by_count) + 1, np.int32)
+        renumber[by_count] = np.arange(1, len(by_count) + 1)
+        text = renumber[text]
         order = np.arange(len(text))
         for ahead in reversed(range(MOST_WORDS)):
             order = order[np.argsort(np.roll(text, -ahead)[order], kind="stable")]
         times = np.bincount(text)
         starts = np.cumsum(times) - times
-        words = [(lang, word.decode(), i) for lang, ids in self.words.items() for word, i in ids.items() if i]
+        words = [(lang, word.decode(), renumber[i]) for lang, ids in self.words.items() for word, i in ids.items() if i]
         out = pd.DataFrame(words, columns=["lang", "word", "id"])
         out["place"] = (number << PLACE_BITS) + starts[out["id"]]
         out["times"] = times[out.pop("id")]
@@ -73,12 +78,17 @@ class Shard:
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """Compress 32-bit ids, their first bytes together, then their second bytes, and so on."""
-    return zstandard.compress(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress 32-bit ids: small ones as bytes, the others apart, with their first bytes together, then their second, and so on."""
+    large = ids[ids >= 255].astype("<i4").view(np.uint8).reshape(-1, 4)
+    return zstandard.compress(len(ids).to_bytes(8, "little") + np.minimum(ids, 255).astype(np.uint8).tobytes() + large.T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+    content = zstandard.decompress(data)
+    small = np.frombuffer(content, np.uint8, int.from_bytes(content[:8], "little"), 8)
+    ids = small.astype(np.int32)
+    ids[small == 255] = np.frombuffer(content, np.uint8, -1, 8 + len(ids)).reshape(4, -1).T.copy().view("<i4").ravel()
+    return ids
 
 
 def index_texts(docs: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import stored
-
 BUCKETS = 10_000
 TRUST = 0.1  # share of corpus frequencies mixed into the target's, so that an unseen n-gram has a finite ratio
 THRESHOLD = -0.25
@@ -76,7 +74,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     all ratios are 0.
     """
     ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("target", F.lit(1))
-    marked = docs.select("doc_id", "text").join(stored(ids, "trusted-documents"), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")  # there may be too many to broadcast
     counts = marked.select("target", F.explode(ngram_buckets(buckets=buckets)).alias("bucket")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.count("target").alias("target")
     )

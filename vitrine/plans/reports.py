@@ -286,6 +286,12 @@ def view_to_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return jo.view_to_purchase_latency(sales(spark, data_dir), views(spark, data_dir))
 
 
+def viewed_not_bought(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Products that customers viewed lately but have not bought since, for reminders."""
+    fields = ["event_id", "timestamp", "event_type", "customer_id", "product_name", "total"]
+    return jo.viewed_not_bought(events(spark, data_dir, fields, keep=()), days)
+
+
 # Catalog ---------------------------------------------------------------------
 
 

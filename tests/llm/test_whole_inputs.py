@@ -1,11 +1,12 @@
 """Inputs beyond former bounds: many sources, languages and trusted texts, huge ids, long comment headers. All made up."""
 
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from vitrine.llm import exact, language, licences, mixing, rules
+from vitrine.llm import exact, language, licences, main_text, mixing, rules
 from vitrine.llm.common import ROW, stored, with_row
 
 
@@ -67,3 +68,10 @@ def test_a_comment_of_many_lines(spark, scratch):
     spark.createDataFrame(files, "path string, text string").write.parquet(f"{scratch}/files.parquet")
     found = licences.scan_licences(with_row(spark.read.parquet(f"{scratch}/files.parquet"))).select("path", "licence").collect()
     assert dict(map(tuple, found)) == {"a/x.c": "Apache-2.0", "b/x.c": "Apache-2.0", "c/x.c": None}
+
+
+def test_a_page_of_unclosed_tags():
+    """100,000 open paragraphs take seconds, not hours."""
+    start = time.process_time()
+    assert main_text.main_text("<article>" + "<p>word <b>x" * 100_000).count("word") == 100_000
+    assert time.process_time() - start < 60

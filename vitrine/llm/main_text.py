@@ -10,6 +10,7 @@ leave empty lines, and text inside links has no length, so both end a stretch.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -47,11 +48,12 @@ class PageLines(HTMLParser):
         self.beside = [(0, 0)]  # (enclosing one, depth) of each element that looks beside the text; the first is the page
         self.within = 0  # the innermost of them that is open
         self.texts: list[tuple[str, int]] = []  # main and article elements, with the element beside that encloses each
-        self.ids: list[int] = []  # a number for each open element
+        self.parents: list[int] = []  # for each open element, the number of the innermost one up to it that is no paragraph
         self.count = self.parent = 0
         self.text: list[str] = []
         self.length = 0
         self.open: list[str] = []
+        self.within_tag: Counter = Counter()  # open elements by tag
         self.dropped_at = 0  # depth of the outermost dropped element, 0 outside one
 
     def end_line(self) -> None:
@@ -60,12 +62,12 @@ class PageLines(HTMLParser):
         self.text, self.length = [], 0
 
     def in_article(self) -> bool:
-        return "article" in self.open or "main" in self.open
+        return bool(self.within_tag["article"] or self.within_tag["main"])
 
     def is_beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED or tag == "header" and not self.in_article():
             return True
-        if tag in ("html", "body", "main") or tag == "article" and "article" not in self.open:
+        if tag in ("html", "body", "main") or tag == "article" and not self.within_tag["article"]:
             return False
         named = dict(attrs)
         if self.is_hidden(named):
@@ -117,7 +119,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self.dropped_at and (tag in BLOCKS or tag in DROPPED):
             self.end_line()
-            self.parent = next((i for t, i in zip(self.open[::-1], self.ids[::-1], strict=True) if t != "p"), -1) if tag == "p" else 0
+            self.parent = (self.parents[-1] if self.parents else -1) if tag == "p" else 0
         if tag in VOID:
             return
         if not self.dropped_at and self.is_beside(tag, attrs):
@@ -134,16 +136,20 @@ class PageLines(HTMLParser):
             self.texts.append((tag, self.within))
         self.count += 1
         self.open.append(tag)
-        self.ids.append(self.count)
+        self.within_tag[tag] += 1
+        self.parents.append(self.count if tag != "p" else self.parents[-1] if self.parents else -1)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in self.open:
+        if not self.within_tag[tag]:
             return
-        depth = len(self.open) - 1 - self.open[::-1].index(tag)
+        depth = len(self.open) - 1
+        while self.open[depth] != tag:
+            depth -= 1
         if not self.dropped_at and (tag in BLOCKS or depth < self.beside[self.within][1]):
             self.end_line()
             self.parent = 0
-        del self.open[depth:], self.ids[depth:]
+        self.within_tag.subtract(self.open[depth:])
+        del self.open[depth:], self.parents[depth:]
         if depth < self.dropped_at:
             self.dropped_at = 0
         while self.within and depth < self.beside[self.within][1]:
@@ -152,7 +158,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.dropped_at:
             self.text.append(data)
-            if "a" not in self.open or self.in_article():
+            if not self.within_tag["a"] or self.in_article():
                 self.length += len(data.strip())
 
 

@@ -22,6 +22,7 @@ from vitrine.streaming import jobs, lake
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
 from vitrine.streaming.maintenance import write_revenue_versions, write_sales_facts
 from vitrine.streaming.packing import pack_archive
+from vitrine.streaming.stock_history import read_stock_history, start_stock_history_job
 
 SALES_WATERMARK_MINUTES = 2
 
@@ -142,6 +143,13 @@ def stock_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("stock_levels")
 
 
+def stock_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock_history table after archiving every record and merging the archive's stock updates."""
+    store = run_raw_archive(spark, data_dir, new_store(spark, "stock-history"))
+    jobs.run_to_end(start_stock_history_job(store, trigger="availableNow"))
+    return read_stock_history(store)
+
+
 def update_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard messages for every row the sales and alert jobs wrote."""
     store = run_alert_stream(spark, data_dir, run_sales_stream(spark, data_dir, new_store(spark, "feed")))

@@ -7,12 +7,12 @@ On a cluster, ship the package with ``spark-submit --py-files vitrine.zip``
 and submit this file with the same arguments.
 
 Jobs: sales (closed revenue windows), alerts, raw (the raw archive), stock
-(stock-level upserts), daily (the daily roll-up), feed (dashboard messages),
-quarantine, late-sales, dedup, sliding (sliding revenue windows), counts,
-heavy-hitters, sessions and crossings; ``lake`` runs those behind every table at
-once. The source, table root and trigger are
-settings; each job keeps its own checkpoint under the table root, so starting
-it again resumes where it stopped.
+(stock-level upserts), stock-history (versions of stock levels, merged from the
+raw archive), daily (the daily roll-up), feed (dashboard messages), quarantine,
+late-sales, dedup, sliding (sliding revenue windows), counts, heavy-hitters,
+sessions and crossings; ``lake`` runs those behind every table at once. The
+source, table root and trigger are settings; each job keeps its own checkpoint
+under the table root, so starting it again resumes where it stopped.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from vitrine.functions.money import cents_sum_or_zero
 from vitrine.sources.tables import TableStore
 from vitrine.streaming import jobs, maintenance, monitoring
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
+from vitrine.streaming.stock_history import start_stock_history_job
 
 FEED_SCHEMA = "channel string, kind string, message string"
 FROM_TOPIC = ["sales", "alerts", "raw", "stock"]
@@ -39,6 +40,7 @@ STARTERS = {
     "stock": lambda records, store, trigger, parts: jobs.start_stock_levels_job(records, store, trigger),
     "daily": lambda records, store, trigger, parts: jobs.start_sales_daily_job(store, trigger),
     "feed": lambda records, store, trigger, parts: jobs.start_update_feed_job(store, trigger),
+    "stock-history": lambda records, store, trigger, parts: start_stock_history_job(store, trigger),
     "quarantine": lambda records, store, trigger, parts: maintenance.start_quarantine_job(records, store, trigger),
     "late-sales": lambda records, store, trigger, parts: maintenance.start_late_sales_job(records, store, trigger),
     "dedup": lambda records, store, trigger, parts: maintenance.start_dedup_job(records, store, trigger),

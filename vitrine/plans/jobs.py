@@ -9,6 +9,8 @@ In production the same job functions run continuously against the topic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from vitrine.session import scratch_dir, use_utc
 from vitrine.sources.tables import TABLE_SCHEMAS, TableStore
 from vitrine.sources.topic import read_record_stream, read_records
 from vitrine.streaming import jobs, lake
+from vitrine.streaming.erasure import erase_customers, read_with_erased
 from vitrine.streaming.heavy_hitters import HeavyHitters, start_heavy_hitter_job
 from vitrine.streaming.maintenance import write_revenue_versions, write_sales_facts
 from vitrine.streaming.packing import pack_archive
@@ -113,6 +116,14 @@ def archive_compaction_job(spark: SparkSession, data_dir: str, appends: int = 8)
     return pack_archive(store)
 
 
+def customer_erasure_job(spark: SparkSession, data_dir: str, customer_ids: Sequence[str] = ("CUST+1000042",)) -> DataFrame:
+    """Every archived record after erasing some customers, and whether it was one of theirs."""
+    store = run_raw_archive(spark, data_dir, new_store(spark, "erasure"))
+    erase_customers(store, customer_ids)
+    columns = ["record_id", "event_id", "event_type", "event_time", "total", "customer_id", "payload", "event_date", "erased"]
+    return read_with_erased(store).select(*columns)
+
+
 def raw_events_date_range(spark: SparkSession, data_dir: str, start: str = "2025-06-10", end: str = "2025-06-12") -> DataFrame:
     """Archive rows of event dates in [start, end]; only those date partitions are read."""
     store = run_raw_archive(spark, data_dir, new_store(spark, "raw"))

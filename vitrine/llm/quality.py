@@ -16,11 +16,14 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.common import stored
+
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 8000  # labelled texts the model is fitted to, at most
+SAMPLE_FEATURES = 40_000_000  # features that these texts have together, at most: about 0.5 GB while the model is fitted
 RUNS = (1, 2, 3)
 PIECE = 1 << 20  # bytes handled at a time, whatever the length of a text
 
@@ -89,23 +92,31 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, smoothing: float = 1.0, cost
     return QualityModel(weights * ratio, ratio**2, constant)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_features: int = SAMPLE_FEATURES) -> QualityModel:
     """Fit the model to documents (doc_id, text) with a quality label (doc_id, quality).
 
     At most ``sample_rows`` labels are used, chosen by a hash of doc_id, so
-    their ids can be broadcast and their features fit the driver.
+    their ids can be broadcast. Of documents with the same id and label, one
+    counts. If the texts have more than ``sample_features`` features together,
+    those with the fewest are used, as many as fit. So the features fit the
+    driver, however long the texts are.
     """
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
 
     @F.pandas_udf("array<int>")
     def extract(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(extract("text").alias("features"), "quality").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", extract("text").alias("features"))
+    found = stored(found.groupBy("doc_id", "quality").agg(F.min("features").alias("features")), "quality-sample")
+    smallest = Window.orderBy("size", "doc_id", "quality").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = found.select("doc_id", "quality", F.size("features").cast("bigint").alias("size"))
+    fitting = sizes.withColumn("total", F.sum("size").over(smallest)).where(F.col("total") <= sample_features)
+    rows = found.join(F.broadcast(fitting.select("doc_id", "quality")), ["doc_id", "quality"]).select("features", "quality").toArrow()
     lists = rows["features"].combine_chunks()
-    found = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]) if len(lists) else []
-    return fit(found, rows["quality"].to_numpy())
+    split = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]) if len(lists) else []
+    return fit(split, rows["quality"].to_numpy())
 
 
 def quality_udf(model: QualityModel):

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 import zstandard
@@ -25,7 +27,8 @@ from vitrine.llm.common import ROW, stored
 
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")  # skippable frame that holds a dictionary
 DICTIONARY_BYTES = 32768
-SAMPLE_RECORDS = 256  # records of an archive that its dictionary is trained on
+SAMPLE_RECORDS = 256  # records of an archive that its dictionary is trained on, at most
+HELD_BYTES = 16 << 20  # records are held together up to this size, and always at least one
 LEAST_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_SCHEMA = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
@@ -91,9 +94,24 @@ def record(page: dict, run: str, date: str) -> bytes:
     return f"WARC/1.1\r\n{head}\r\n".encode("utf-8", "replace") + block + b"\r\n\r\n"
 
 
+def take(items: Iterator, most: int, size: Callable[[Any], int]) -> list:
+    """The next items: ``most`` of them, or fewer once they reach ``HELD_BYTES`` together."""
+    out, held = [], 0
+    while len(out) < most and held < HELD_BYTES and (item := next(items, None)) is not None:
+        out.append(item)
+        held += size(item)
+    return out
+
+
+def folder_of(root: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder or URI; Hadoop's ``s3a`` and ``s3n`` are the scheme ``s3`` here."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
+
+
 def write_archive(records: Iterator[bytes], out) -> int:
     """Write records to a binary stream; returns how many. Too few to train on: no dictionary frame."""
-    sample = list(islice(records, SAMPLE_RECORDS))
+    records = iter(records)
+    sample = take(records, SAMPLE_RECORDS, len)
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=1024, d=8)
         data = dictionary.as_bytes()
@@ -136,11 +154,12 @@ def write_archives(planned: DataFrame, root: str) -> DataFrame:
     run, date = str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for page in batch.to_pylist())
+        parts = (batch.slice(start, 16) for batch in batches for start in range(0, batch.num_rows, 16))  # few pages as Python rows at once
+        pages = (page for part in parts for page in part.to_pylist())
         first = next(pages, None)
         if first is None:
             return
-        store, folder = fs.FileSystem.from_uri(root)
+        store, folder = folder_of(root)
         store.create_dir(folder, recursive=True)
         path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         with store.open_output_stream(path) as out:
@@ -158,11 +177,11 @@ def read_archives(manifest: DataFrame, root: str, payloads: bool = True) -> Data
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(root)
+        store, _ = folder_of(root)
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with store.open_input_stream(path) as source:
                 records = read_archive(source)
-                while rows := [_row_of(fields, payload, payloads) for fields, payload in islice(records, 500)]:
+                while rows := [_row_of(*r, payloads) for r in take(records, 500, lambda r: len(r[1]))]:
                     yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
 
     return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(read, READ_SCHEMA)

@@ -10,7 +10,8 @@ a right extension of phrases one word shorter.
 Phrases grow one word at a time in all shards, and after each step the shards'
 counts are summed. Only phrases whose two shorter parts are frequent in the
 whole corpus are extended, which loses none: a phrase is never more frequent
-than its parts.
+than its parts. Shards send their counts in packed parcels, one for each bin of
+phrases, since most phrases are rare and end there.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ BEST = 2000
 SHARD_WORDS = 1 << 22  # words after which a task starts a new shard; a document is never cut
 NO_LANGUAGE = "und"
 PLACE_BITS = 31  # a place is a shard's number and a position in it
+BIN_WORDS = 1 << 20  # words of the corpus for each bin of phrases; a bin has no more counts than that on average
 
 _BREAK = b"\xff"  # never part of a UTF-8 text
 _SPLIT = bytes(c + 32 if 65 <= c <= 90 else 255 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
@@ -112,10 +114,11 @@ def index_texts(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(build, "place bigint, transform binary, lang string, word string, times bigint")
 
 
-def extend(shard: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+def extend(shard: pd.DataFrame, phrases: pd.DataFrame) -> np.ndarray:
     """Intervals of the phrases in a shard that are one word longer than frequent ones at both ends.
 
     ``phrases`` holds the intervals (place, times) of the frequent phrases (phrase) of the shard.
+    Returns the rows place, times, prefix and suffix, with a column for each interval.
     """
     before = unpack(shard["transform"].iloc[0])
     follows = np.argsort(before, kind="stable")  # where the suffix after each suffix's first word stands
@@ -127,17 +130,61 @@ def extend(shard: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
     at = np.flatnonzero((prefix >= 0) & (suffix >= 0))
     prefix, suffix = prefix[at], suffix[at]
     first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(suffix, prepend=-1))
-    lengths = np.diff(first, append=len(at))
-    return pd.DataFrame({"place": number + at[first], "times": lengths, "prefix": prefix[first], "suffix": suffix[first]})
+    return np.stack([number + at[first], np.diff(first, append=len(at)), prefix[first], suffix[first]])
 
 
-def frequent(intervals: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Sum the shards' counts of each phrase into ``a`` and keep those found ``least`` times or more.
+def parcels(intervals: np.ndarray, bins: int) -> pd.DataFrame:
+    """Pack a shard's intervals, in order of place, into one row for each bin; a phrase has the same bin in all shards."""
+    _, _, prefix, suffix = intervals.astype(np.uint64)
+    mixed = (prefix * np.uint64(0x9E3779B97F4A7C15) ^ suffix) * np.uint64(0xD6E8FEB86659FD93)
+    its_bin = (mixed >> np.uint64(32)).astype(np.int64) % bins
+    order = np.argsort(its_bin, kind="stable")
+    found, starts = np.unique(its_bin[order], return_index=True)
+    packed = []
+    for part in np.split(intervals[:, order], starts[1:], axis=1)[: len(found)]:
+        part[0] = np.diff(part[0], prepend=0)
+        packed.append(zstandard.compress(part.astype("<i8", order="C").view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes()))
+    return pd.DataFrame({"bin": found, "intervals": packed})
 
-    ``phrase`` names the phrase: the first place where it stands. A phrase has at most one row for each shard.
+
+def unpack_parcel(data: bytes) -> np.ndarray:
+    intervals = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, 8, -1).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+    intervals[0] = np.cumsum(intervals[0])
+    return intervals
+
+
+def sum_bin(received: pd.Series, least: int) -> pd.DataFrame:
+    """Intervals of the phrases of a bin that all shards together hold ``least`` times or more, as ``frequent`` returns them."""
+    intervals = np.concatenate([unpack_parcel(data) for data in received], axis=1)
+    place, times, prefix, suffix = intervals[:, np.lexsort((intervals[0], intervals[3], intervals[2]))]
+    first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(suffix, prepend=-1))
+    lengths = np.diff(first, append=len(place))
+    out = {"place": place, "times": times, "prefix": prefix, "suffix": suffix}
+    out |= {"a": np.repeat(np.add.reduceat(times, first), lengths), "phrase": np.repeat(place[first], lengths)}
+    return pd.DataFrame(out)[out["a"] >= least]
+
+
+def grow(transforms: DataFrame, known: DataFrame, bins: int, least: int) -> DataFrame:
+    """The frequent phrases one word longer than the frequent ones in ``known`` (shard, place, times, phrase)."""
+
+    def send(shard: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+        return parcels(extend(shard, phrases), bins)
+
+    def receive(rows: pd.DataFrame) -> pd.DataFrame:
+        return sum_bin(rows["intervals"], least)
+
+    sent = transforms.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(send, "bin bigint, intervals binary")
+    longer = sent.groupBy("bin").applyInPandas(receive, "place bigint, times bigint, prefix bigint, suffix bigint, a bigint, phrase bigint")
+    return stored(longer, "frequent-phrases")
+
+
+def frequent(words: DataFrame, least: int) -> DataFrame:
+    """Sum the shards' counts of each word into ``a`` and keep those found ``least`` times or more.
+
+    ``phrase`` names the word: the first place where it stands. A word has at most one row for each shard.
     """
-    same = Window.partitionBy(*keys)
-    summed = intervals.withColumns({"a": F.sum("times").over(same), "phrase": F.min("place").over(same)})
+    same = Window.partitionBy("lang", "word")
+    summed = words.withColumns({"a": F.sum("times").over(same), "phrase": F.min("place").over(same)})
     return stored(summed.where(F.col("a") >= least), "frequent-phrases")
 
 
@@ -189,13 +236,13 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) ->
     words = shards.where("word is not null").select("place", "times", "lang", "word")
     total = words.groupBy("lang").agg(F.sum("times").alias("n"))
 
-    found = frequent(words, ["lang", "word"], least)
+    bins = (total.agg(F.sum("n")).first()[0] or 0) // BIN_WORDS + 1
+    found = frequent(words, least)
     single = F.array("a")
     levels = [found.where("place = phrase").select("phrase", "a", "lang", F.array("word").alias("words"), single.alias("heads"), single.alias("tails"))]
     for _ in range(MOST_WORDS - 1):
         known = found.select(shard, "place", "times", "phrase")
-        longer = transforms.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(extend, "place bigint, times bigint, prefix bigint, suffix bigint")
-        found = frequent(longer, ["prefix", "suffix"], least)
+        found = grow(transforms, known, bins, least)
         levels.append(stored(join_parts(found.where("place = phrase").select("phrase", "a", "prefix", "suffix"), levels[-1]), "phrases"))
 
     candidates = []

@@ -168,7 +168,7 @@ def stretches(lengths: list[int]) -> list[tuple[int, int, int]]:
     for i, length in enumerate(lengths):
         if not length:
             continue
-        if start is not None and i - last >= WINDOW:  # a whole window without text lies between
+        if start is not None and i - last > WINDOW:  # a whole window without text lies between
             out.append((start, last + 1, peak))
             start, peak = None, 0
         start = i if start is None else start

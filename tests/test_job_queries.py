@@ -4,9 +4,11 @@ import collections
 import datetime as dt
 import json
 import math
+from pathlib import Path
 
 import pytest
 from helpers import rows
+from pyarrow.parquet import ParquetFile
 
 from vitrine.operators.events import parse_events
 from vitrine.plans import jobs as runs
@@ -102,3 +104,14 @@ def test_backfill_messages_parse_back(spark, data_dir):
     got = sorted((r["event_id"], r["event_time"], r["total"] if r["total"] == r["total"] else "nan") for r in rows(parsed))
     want = sorted((r["event_id"], r["event_ts"], r["total"] if r["total"] == r["total"] else "nan") for r in rows(source))
     assert got == want
+
+
+def test_cores_share_the_file_of_an_append(spark, scratch, monkeypatch):
+    """Random payloads, made up for the test, fill several row groups of the one file."""
+    monkeypatch.setattr(runs, "ROW_GROUP_BYTES", 50_000, raising=False)
+    monkeypatch.setattr(runs, "scratch_dir", lambda spark, purpose: f"{scratch}/{purpose}")
+    texts = spark.range(4000).selectExpr("id record_id", "'t' topic", "0 topic_partition", "id topic_offset", "timestamp_seconds(id) broker_ts", "sha2(string(id), 512) payload")
+    texts.write.parquet(f"{scratch}/event_log.parquet")
+    assert sum(r["records"] for r in runs.archive_compaction_job(spark, scratch, appends=1).collect()) == 4000
+    [file] = Path(scratch, "packing/arrived/event_log.parquet").glob("*.parquet")
+    assert ParquetFile(file).metadata.num_row_groups > 1

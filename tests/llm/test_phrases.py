@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vitrine.llm import phrases
+from vitrine.llm import common, phrases
 
 TEXTS = "lang string, text string, word string, place int"
 
@@ -52,3 +52,20 @@ def test_counts_beyond_64_bits(spark):
 
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], TEXTS)).collect() == []
+
+
+def test_a_frequent_phrase_is_one_row_in_any_number_of_shards(spark, monkeypatch):
+    rows = {}
+
+    def stored(df, purpose):
+        kept = common.stored(df, purpose)
+        rows.setdefault(purpose, []).append(kept.count())
+        return kept
+
+    monkeypatch.setattr(phrases, "stored", stored)
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 30)
+    texts = [("en", "the old mill by the river is closed", "w", 1)] * 40
+    for copies in (1, 4):
+        phrases.collocations(spark.createDataFrame(texts * copies, TEXTS).repartition(2), least=20 * copies).collect()
+    once, often = np.array_split(rows["frequent-phrases"], 2)
+    assert sum(once) == sum(often) == 7 + 6 + 5 + 4

@@ -2,22 +2,22 @@
 
 Each task turns its texts into word ids and indexes them by their Burrows-
 Wheeler transform: the suffixes of the shard in sorted order, each kept as the
-word before it. The occurrences of a phrase are an interval of that order. A
-word before a phrase leads to the interval of the longer phrase, whose first
-words have an interval of their own; so every phrase is known as a left and as
-a right extension of phrases one word shorter.
-
-Phrases grow one word at a time in all shards, and after each step the shards'
-counts are summed. Only phrases whose two shorter parts are frequent in the
-whole corpus are extended, which loses none: a phrase is never more frequent
-than its parts. Shards send their counts in packed parcels, one for each bin of
-phrases, since most phrases are rare and end there.
+word before it. The occurrences of a phrase are an interval of that order, and those
+with one more word are intervals within it.
+
+Each shard learns which of its words are frequent in the whole corpus and counts
+the pairs of such words, then the longer phrases of frequent pairs. This loses
+none: a phrase is never more frequent than its parts. The shards send their
+counts in packed parcels, one for each bin of phrases, since most phrases are
+rare and end there. A bin returns one row for each frequent phrase, however many
+shards hold it; the shards know frequent pairs by a bit filter of fixed size,
+whose chance hits are counted and dropped like other rare phrases.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -36,7 +36,9 @@ BEST = 2000
 SHARD_WORDS = 1 << 22  # words after which a task starts a new shard; a document is never cut
 NO_LANGUAGE = "und"
 PLACE_BITS = 31  # a place is a shard's number and a position in it
-BIN_WORDS = 1 << 20  # words of the corpus for each bin of phrases; a bin has no more counts than that on average
+BIN_WORDS = 1 << 20  # words of the corpus for each bin of phrases of one length; a bin has no more counts than that on average
+PAIR_BITS = 1 << 26  # size of the filter of frequent pairs
+SLOTS = 1 << 20  # sums by which a bin rules out most rare phrases before it sorts the others
 
 _BREAK = b"\xff"  # never part of a UTF-8 text
 _SPLIT = bytes(c + 32 if 65 <= c <= 90 else 255 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
@@ -114,68 +116,118 @@ def index_texts(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(build, "place bigint, transform binary, lang string, word string, times bigint")
 
 
-def extend(shard: pd.DataFrame, phrases: pd.DataFrame) -> np.ndarray:
-    """Intervals of the phrases in a shard that are one word longer than frequent ones at both ends.
+def extend(follows: np.ndarray, intervals: np.ndarray, steps: int) -> Iterator[np.ndarray]:
+    """Intervals of the phrases one word longer than the given ones, then two words longer, and so on.
 
-    ``phrases`` holds the intervals (place, times) of the frequent phrases (phrase) of the shard.
-    Returns the rows place, times, prefix and suffix, with a column for each interval.
+    Only phrases that consist of given ones throughout are found. ``intervals``
+    has a column for each phrase, in order of place, with the rows place, times
+    and one for each word. ``follows`` says where the suffix after each suffix's
+    first word stands.
     """
-    before = unpack(shard["transform"].iloc[0])
-    follows = np.argsort(before, kind="stable")  # where the suffix after each suffix's first word stands
-    number = int(shard["place"].iloc[0])
-    start, times = phrases["place"].to_numpy() - number, phrases["times"].to_numpy()
-    held = np.full(len(before), -1)
-    held[np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())] = np.repeat(phrases["phrase"].to_numpy(), times)
-    prefix, suffix = held, held[follows]
-    at = np.flatnonzero((prefix >= 0) & (suffix >= 0))
-    prefix, suffix = prefix[at], suffix[at]
-    first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(suffix, prepend=-1))
-    return np.stack([number + at[first], np.diff(first, append=len(at)), prefix[first], suffix[first]])
+    last = np.full(len(follows), -1, np.int32)
+    last[spread(*intervals[:2])] = np.repeat(intervals[-1], intervals[1])
+    for _ in range(steps):
+        last = last[follows]  # the last word of the longer phrase at each suffix
+        at, phrase = spread(*intervals[:2]), np.repeat(np.arange(intervals.shape[1], dtype=np.int32), intervals[1])
+        known = last[at] >= 0
+        at, phrase = at[known], phrase[known]
+        added = last[at]
+        first = np.flatnonzero(np.diff(phrase, prepend=-1) | np.diff(added, prepend=-1))
+        intervals = np.vstack([at[first], np.diff(first, append=len(at)), intervals[2:, phrase[first]], added[first]]).astype(np.int32)
+        yield intervals
+
+
+def spread(place: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """All positions of the intervals, one interval after the other."""
+    return np.repeat(place - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+def mixed(words: np.ndarray) -> np.ndarray:
+    """A hash of each phrase; ``words`` has a row for each word."""
+    out = np.zeros(words.shape[1], np.uint64)
+    for word in words:
+        out = (out ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def filter_bit(words: np.ndarray) -> np.ndarray:
+    return (mixed(words) % np.uint64(PAIR_BITS)).astype(np.int64)
 
 
 def parcels(intervals: np.ndarray, bins: int) -> pd.DataFrame:
-    """Pack a shard's intervals, in order of place, into one row for each bin; a phrase has the same bin in all shards."""
-    _, _, prefix, suffix = intervals.astype(np.uint64)
-    mixed = (prefix * np.uint64(0x9E3779B97F4A7C15) ^ suffix) * np.uint64(0xD6E8FEB86659FD93)
-    its_bin = (mixed >> np.uint64(32)).astype(np.int64) % bins
+    """Pack the counts of a shard's phrases into one row for each bin; a phrase has the same bin in all shards.
+
+    ``intervals`` has the rows place, times and one for each word. The places mean nothing outside the shard and stay there.
+    """
+    its_bin = ((mixed(intervals[2:]) >> np.uint64(32)) % np.uint64(bins)).astype(np.min_scalar_type(bins))
     order = np.argsort(its_bin, kind="stable")
     found, starts = np.unique(its_bin[order], return_index=True)
     packed = []
-    for part in np.split(intervals[:, order], starts[1:], axis=1)[: len(found)]:
-        part[0] = np.diff(part[0], prepend=0)
-        packed.append(zstandard.compress(part.astype("<i8", order="C").view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes()))
-    return pd.DataFrame({"bin": found, "intervals": packed})
+    for start, stop in zip(starts, [*starts[1:], len(order)], strict=False):
+        part = intervals[1:, order[start:stop]].astype("<i8", order="C")
+        content = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1).tobytes()
+        packed.append(zstandard.compress(len(part).to_bytes(1, "little") + content))
+    return pd.DataFrame({"bin": found.astype(np.int64), "counts": packed})
 
 
 def unpack_parcel(data: bytes) -> np.ndarray:
-    intervals = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, 8, -1).transpose(0, 2, 1).copy().view("<i8")[..., 0]
-    intervals[0] = np.cumsum(intervals[0])
-    return intervals
-
-
-def sum_bin(received: pd.Series, least: int) -> pd.DataFrame:
-    """Intervals of the phrases of a bin that all shards together hold ``least`` times or more, as ``frequent`` returns them."""
-    intervals = np.concatenate([unpack_parcel(data) for data in received], axis=1)
-    place, times, prefix, suffix = intervals[:, np.lexsort((intervals[0], intervals[3], intervals[2]))]
-    first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(suffix, prepend=-1))
-    lengths = np.diff(first, append=len(place))
-    out = {"place": place, "times": times, "prefix": prefix, "suffix": suffix}
-    out |= {"a": np.repeat(np.add.reduceat(times, first), lengths), "phrase": np.repeat(place[first], lengths)}
-    return pd.DataFrame(out)[out["a"] >= least]
+    content = zstandard.decompress(data)
+    return np.frombuffer(content, np.uint8, -1, 1).reshape(content[0], 8, -1).transpose(0, 2, 1).copy().view("<i8")[..., 0]
 
 
-def grow(transforms: DataFrame, known: DataFrame, bins: int, least: int) -> DataFrame:
-    """The frequent phrases one word longer than the frequent ones in ``known`` (shard, place, times, phrase)."""
+def sum_bin(received: Iterable[bytes], least: int) -> pd.DataFrame:
+    """The phrases of a bin that all shards together hold ``least`` times or more.
 
-    def send(shard: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
-        return parcels(extend(shard, phrases), bins)
+    Returns each phrase's first word (prefix), the words between, its last word (suffix), its count (a) and its bit in a filter.
+    """
+    counts = np.concatenate([unpack_parcel(data) for data in received], axis=1)
+    slot = (mixed(counts[1:]) % np.uint64(SLOTS)).astype(np.int64)
+    counts = counts[:, np.bincount(slot, counts[0])[slot] >= least]  # phrases that are rare together are rare
+    counts = counts[:, np.lexsort(counts[1:])]
+    first = np.flatnonzero(np.diff(counts[1:], prepend=-1).any(axis=0))
+    a, words = np.add.reduceat(counts[0], first), counts[1:, first]
+    out = pd.DataFrame({"prefix": words[0], "between": list(words[1:-1].T), "suffix": words[-1], "a": a})
+    out["bit"] = filter_bit(words)
+    return out[out["a"] >= least]
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bytes with the bits of the frequent pairs set."""
+    size = 8 * 4096  # bits in one of Spark's bitmaps
+    maps = pairs.groupBy(F.expr(f"bit div {size}").alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % size).alias("bits"))
+    out = np.zeros((PAIR_BITS // size, size // 8), np.uint8)
+    for part, bits in maps.toLocalIterator():
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def frequent_phrases(transforms: DataFrame, words: DataFrame, bins: int, least: int, pairs: DataFrame | None = None) -> DataFrame:
+    """The pairs of words found ``least`` times or more or, given these, the longer phrases; one row for each.
+
+    ``words`` holds the intervals (shard, place, times) of the frequent words and their names (phrase).
+    """
+    known = None if pairs is None else pairs.sparkSession.sparkContext.broadcast(pair_filter(pairs))
+
+    def send(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        words = words.sort_values("place")
+        names = words["phrase"].to_numpy()
+        follows = np.argsort(unpack(shard["transform"].iloc[0]), kind="stable").astype(np.int32)
+        single = np.stack([words["place"] - shard["place"].iloc[0], words["times"], np.arange(len(words))]).astype(np.int32)
+        found = extend(follows, single, 1)
+        if known is not None:
+            double = next(found)
+            bit = filter_bit(names[double[2:]])
+            found = extend(follows, double[:, known.value[bit >> 3] >> (bit & 7) & 1 > 0], MOST_WORDS - 2)
+        sent = [parcels(np.vstack([i[:2], names[i[2:]]]), bins).assign(size=len(i) - 2) for i in found]
+        return pd.concat(sent)[["size", "bin", "counts"]]
 
     def receive(rows: pd.DataFrame) -> pd.DataFrame:
-        return sum_bin(rows["intervals"], least)
+        return sum_bin(rows["counts"], least)
 
-    sent = transforms.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(send, "bin bigint, intervals binary")
-    longer = sent.groupBy("bin").applyInPandas(receive, "place bigint, times bigint, prefix bigint, suffix bigint, a bigint, phrase bigint")
-    return stored(longer, "frequent-phrases")
+    sent = transforms.groupBy("shard").cogroup(words.groupBy("shard")).applyInPandas(send, "size int, bin bigint, counts binary")
+    schema = "prefix bigint, between array<bigint>, suffix bigint, a bigint, bit bigint"
+    return stored(sent.groupBy("size", "bin").applyInPandas(receive, schema), "frequent-phrases")
 
 
 def frequent(words: DataFrame, least: int) -> DataFrame:
@@ -185,21 +237,27 @@ def frequent(words: DataFrame, least: int) -> DataFrame:
     """
     same = Window.partitionBy("lang", "word")
     summed = words.withColumns({"a": F.sum("times").over(same), "phrase": F.min("place").over(same)})
-    return stored(summed.where(F.col("a") >= least), "frequent-phrases")
+    return stored(summed.where(F.col("a") >= least), "frequent-words")
 
 
 def join_parts(longer: DataFrame, parts: DataFrame) -> DataFrame:
-    """Words and counts of phrases from those of their parts.
+    """Words and counts of phrases from those of their parts, which are one word shorter.
 
     ``heads`` has the counts of a phrase's first word, first two words and so on, ``tails`` those of its last ones.
     """
-    front = parts.select(F.col("phrase").alias("prefix"), "lang", "words", "heads")
-    back = parts.select(F.col("phrase").alias("suffix"), F.element_at("words", -1).alias("last"), "tails")
-    return longer.join(front, "prefix").join(back, "suffix").select(
+    longer = longer.select(
+        "a",
+        F.concat(F.array("prefix"), "between").alias("front"),
+        F.concat("between", F.array("suffix")).alias("back"),
+        F.concat(F.array("prefix"), "between", F.array("suffix")).alias("phrase"),
+    )
+    front = parts.select(F.col("phrase").alias("front"), "lang", "words", "heads")
+    back = parts.select(F.col("phrase").alias("back"), F.element_at("words", -1).alias("last"), "tails")
+    return longer.join(front, "front").join(back, "back").select(
         "phrase",
         "a",
-        "prefix",
-        "suffix",
+        "front",
+        "back",
         "lang",
         F.array_append("words", F.col("last")).alias("words"),
         F.array_append("heads", F.col("a")).alias("heads"),
@@ -237,18 +295,23 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) ->
     total = words.groupBy("lang").agg(F.sum("times").alias("n"))
 
     bins = (total.agg(F.sum("n")).first()[0] or 0) // BIN_WORDS + 1
-    found = frequent(words, least)
+    known = frequent(words, least)
+    intervals = known.select(shard, "place", "times", "phrase")
+    pairs = frequent_phrases(transforms, intervals, bins, least)
+    found = pairs.union(frequent_phrases(transforms, intervals, bins, least, pairs))
     single = F.array("a")
-    levels = [found.where("place = phrase").select("phrase", "a", "lang", F.array("word").alias("words"), single.alias("heads"), single.alias("tails"))]
-    for _ in range(MOST_WORDS - 1):
-        known = found.select(shard, "place", "times", "phrase")
-        found = grow(transforms, known, bins, least)
-        levels.append(stored(join_parts(found.where("place = phrase").select("phrase", "a", "prefix", "suffix"), levels[-1]), "phrases"))
+    levels = [
+        known.where("place = phrase").select(
+            F.array("phrase").alias("phrase"), "a", "lang", F.array("word").alias("words"), single.alias("heads"), single.alias("tails")
+        )
+    ]
+    for size in range(2, MOST_WORDS + 1):
+        levels.append(stored(join_parts(found.where(F.size("between") == size - 2), levels[-1]), "phrases"))
 
     candidates = []
     for phrases, longer in zip(levels[1:], [*levels[2:], None], strict=True):
         if longer is not None:  # of the phrases around one, those a word longer are the most frequent
-            around = longer.select(F.explode(F.array("prefix", "suffix")).alias("phrase"), "a")
+            around = longer.select(F.explode(F.array("front", "back")).alias("phrase"), "a")
             phrases = phrases.join(around, ["phrase", "a"], "left_anti")
         candidates.append(phrases.select("lang", "a", "words", "heads", "tails"))
 
